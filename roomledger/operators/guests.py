@@ -89,15 +89,28 @@ def guest_summary_by_month(stays: DataFrame) -> DataFrame:
     return _summary_ratios(arrived.groupBy("month", "hotel_id").agg(*_summary_aggs()), ["month", "hotel_id"])
 
 
-def approx_guests_by_hotel_month(stays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct guests per arrival month and hotel (HyperLogLog++).
+def guest_sketches(stays: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """A mergeable HyperLogLog sketch of the guests per arrival month and hotel.
 
-    Fixed-size sketches merge map-side, so the cost does not grow with the
-    number of guests per group.  ``rsd`` 0.01 keeps estimates well inside 5%.
+    Sketches are built map-side and merged, with a fixed size per group,
+    so the cost does not grow with the guests per group; they can be
+    rolled up further (for example to quarters or to the chain) with
+    ``hll_union_agg`` without rereading the stays.
     """
     arrived = stays.where(F.col("checking_time").isNotNull())
     return arrived.groupBy(cal.yyyymm(F.col("checking_time")).alias("month"), "hotel_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_guests")
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("guest_sketch")
+    )
+
+
+def approx_guests_by_hotel_month(stays: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct guests per arrival month and hotel.
+
+    Small groups are counted from the sketch's exact coupon list; large
+    ones have a relative standard error of about 0.8% at ``lg_config_k`` 14.
+    """
+    return guest_sketches(stays, lg_config_k).select(
+        "month", "hotel_id", F.hll_sketch_estimate("guest_sketch").cast("double").alias("approx_guests")
     )
 
 

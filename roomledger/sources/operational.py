@@ -55,9 +55,9 @@ def slice_predicates(column: str, lower: int, upper: int, num_slices: int) -> li
     """
     if num_slices < 1:
         raise ValueError("num_slices must be at least 1")
-    if num_slices == 1 or upper <= lower:
+    n = min(num_slices, upper - lower)
+    if n <= 1:
         return ["1 = 1"]
-    n = min(num_slices, max(upper - lower, 1))
     stride = (upper - lower) // n or 1
     cuts = [lower + stride * i for i in range(1, n)]
     col = f"`{column}`"

@@ -1,11 +1,16 @@
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
+# Collected timestamps are naive datetimes in the process zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
