@@ -22,8 +22,11 @@ SCORE_COLUMNS = ("sum_score", "clean_score", "service_score", "security_score",
 MEDIUM_RISK = "中等风险"
 HIGH_RISK = "高风险"
 
-_INTEGER_TEXT = r"^[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*$"
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_SPACE = " \t\r\n"
+_INT = r"[ \t\r\n]*[+-]?[0-9]+[ \t\r\n]*"
+# A whole line whose field 2 and fields 4 to 8 have the integer layout;
+# any fields after the eighth are allowed.  (?s): '.' also matches CR/LF.
+_NUMBERS_LAID_OUT = rf"(?s)^[^|]*\|{_INT}\|[^|]*\|{_INT}\|{_INT}\|{_INT}\|{_INT}\|{_INT}(\|.*)?$"
 
 
 def split_fields(line: Column) -> Column:
@@ -31,27 +34,31 @@ def split_fields(line: Column) -> Column:
     return F.split(line, r"\|", -1)
 
 
-def integer_field(text: Column) -> Column:
-    """The field as an int, or NULL when it is not an integer by the rule."""
-    stripped = F.regexp_replace(text, _EDGE_SPACE, "")
-    return F.when(text.rlike(_INTEGER_TEXT), stripped.try_cast("int"))
+def layout_ok(line: Column) -> Column:
+    """True when field 2 and fields 4 to 8 of the line have the integer layout."""
+    return line.rlike(_NUMBERS_LAID_OUT)
 
 
-def parsed_struct(line: Column) -> Column:
-    """Struct of the eight typed fields plus ``ok`` and ``reason``.
+def parsed_struct(fields: Column, laid_out: Column) -> Column:
+    """Struct of the eight typed fields plus ``reason``, from the line's
+    ``fields`` (see :func:`split_fields`) and :func:`layout_ok`.
 
     ``reason`` is ``too_few_fields`` when fewer than eight fields exist,
-    ``bad_number`` when field 2 or one of fields 4 to 8 is not an integer,
-    and NULL for a line that parses.
+    ``bad_number`` when field 2 or one of fields 4 to 8 is not an integer
+    (layout checked by one regular expression over the line, range by the
+    cast), and NULL for a line that parses.
     """
-    fields = split_fields(line)
     n = F.size(fields)
-    hotel = integer_field(F.get(fields, 1))
-    scores = [integer_field(F.get(fields, i)) for i in range(3, 8)]
-    all_numbers = hotel.isNotNull()
+
+    def number(i: int) -> Column:
+        return F.when(laid_out, F.btrim(F.get(fields, i), F.lit(_SPACE)).try_cast("int"))
+
+    hotel = number(1)
+    scores = [number(i) for i in range(3, 8)]
+    in_range = hotel.isNotNull()
     for s in scores:
-        all_numbers = all_numbers & s.isNotNull()
-    reason = F.when(n < FIELD_COUNT, F.lit("too_few_fields")).when(~all_numbers, F.lit("bad_number"))
+        in_range = in_range & s.isNotNull()
+    reason = F.when(n < FIELD_COUNT, F.lit("too_few_fields")).when(~in_range, F.lit("bad_number"))
     return F.struct(
         F.get(fields, 0).alias("platform"),
         hotel.alias("hotel_id"),
@@ -87,7 +94,7 @@ def risk_level(sum_score: Column) -> Column:
 
 
 def strip_ascii_space(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(_SPACE))
 
 
 def ascii_lower(c: Column) -> Column:

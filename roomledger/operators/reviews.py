@@ -20,22 +20,29 @@ ALERT_COLUMNS = ("day", "platform", "hotel_id", "comment", *wire.SCORE_COLUMNS,
 
 
 def with_parse(feed: DataFrame) -> DataFrame:
-    """Feed rows with a ``_p`` struct holding the typed fields and reject reason."""
-    return feed.withColumn("_p", wire.parsed_struct(F.col("line")))
+    """Feed rows with the eight typed fields and a ``reason`` (NULL when the
+    line parses).
+
+    The line is split once in its own projection; the fields are then
+    evaluated inside a one-row generator, which keeps Catalyst from copying
+    the field expressions into both the filter and the projection that
+    follow, so each line is parsed exactly once.
+    """
+    staged = feed.withColumn("_fields", wire.split_fields(F.col("line"))).withColumn(
+        "_laid_out", wire.layout_ok(F.col("line"))
+    )
+    parsed = F.array(wire.parsed_struct(F.col("_fields"), F.col("_laid_out")))
+    return staged.select(*feed.columns, F.inline(parsed))
 
 
 def parse_reviews(feed: DataFrame) -> DataFrame:
     """Lines that parse, as eight typed fields beside the message identity."""
-    parsed = with_parse(feed)
-    return parsed.where(F.col("_p.reason").isNull()).select(
-        *FEED_IDENTITY, *[F.col(f"_p.{c}").alias(c) for c in REVIEW_FIELDS]
-    )
+    return with_parse(feed).where(F.col("reason").isNull()).select(*FEED_IDENTITY, *REVIEW_FIELDS)
 
 
 def review_rejects(feed: DataFrame) -> DataFrame:
     """Lines that do not parse, unchanged, with ``too_few_fields`` or ``bad_number``."""
-    parsed = with_parse(feed)
-    return parsed.where(F.col("_p.reason").isNotNull()).select(*FEED_IDENTITY, "line", F.col("_p.reason").alias("reason"))
+    return with_parse(feed).where(F.col("reason").isNotNull()).select(*FEED_IDENTITY, "line", "reason")
 
 
 def encode_reviews(reviews: DataFrame) -> DataFrame:
