@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions import calendar as cal
-from roomledger.operators.stays import checkin_stays, stays_within_month
+from roomledger.operators.stays import stays_within_month
 
 
 def bookings_within_month(booked_room: DataFrame, month: str) -> DataFrame:
@@ -49,15 +49,31 @@ def room_bookings(booked_room: DataFrame, month: str) -> DataFrame:
     )
 
 
+def _month_rooms(stay: DataFrame, booked_room: DataFrame, month: str) -> DataFrame:
+    """Rooms with both stays and bookings in the month, with their figures
+    (one row per room, so at most the size of the room list)."""
+    return room_nights(stay, month).join(room_bookings(booked_room, month), "roominfo_id")
+
+
+def _stays_of(stay: DataFrame, check_in: DataFrame, rooms: DataFrame) -> DataFrame:
+    """All-time check-in stays of the given rooms.
+
+    The stays are narrowed to the month's rooms first (a join against a
+    side bounded by the room count, which adaptive execution broadcasts
+    once measured), and only those stays meet ``check_in``.
+    """
+    narrowed = stay.select("check_in_id", "checkin_room_id", "roominfo_id").join(rooms, "roominfo_id")
+    return check_in.select("check_in_id", "hotel_id", "sum_fee").join(narrowed, "check_in_id")
+
+
 def room_activity(stay: DataFrame, booked_room: DataFrame, check_in: DataFrame, month: str) -> DataFrame:
     """A room's month nights and bookings joined to all its check-in stays.
 
     Rooms need both a stay and a booking in the month; each such room gets
     one row per stay it has ever had (no date filter on that side).
     """
-    per_room = room_nights(stay, month).join(room_bookings(booked_room, month), "roominfo_id")
-    history = checkin_stays(check_in, stay).select("hotel_id", "sum_fee", "checkin_room_id", "roominfo_id")
-    return history.join(per_room, "roominfo_id").select(
+    history = _stays_of(stay, check_in, _month_rooms(stay, booked_room, month))
+    return history.select(
         "hotel_id", "sum_fee", "checkin_room_id", "roominfo_id", "booked_nights", "stayed_nights", "room_price"
     )
 
@@ -76,9 +92,9 @@ def room_report(
     if grain == "stay":
         base = room_activity(stay, booked_room, check_in, month).withColumnRenamed("sum_fee", "fee")
     elif grain == "room":
-        per_room = room_nights(stay, month).join(room_bookings(booked_room, month), "roominfo_id")
+        per_room = _month_rooms(stay, booked_room, month)
         fees = (
-            checkin_stays(check_in, stay)
+            _stays_of(stay, check_in, per_room.select("roominfo_id"))
             .groupBy("hotel_id", "roominfo_id")
             .agg(F.sum("sum_fee").cast("decimal(22,2)").alias("fee"))
         )

@@ -26,8 +26,13 @@ def _src(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(spark, data_dir)
 
 
-def _warehouse(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+def _warehouse(spark: SparkSession, data_dir: str, names: tuple[str, ...], database: str | None = None) -> str:
+    """The warehouse database to read: ``database`` if given (for example one
+    filled by ``snapshot_refresh``, whose check-in and stay copies are
+    co-located), else a new database over the export folder's files."""
     use_utc(spark)
+    if database:
+        return database
     return attach_sources(spark, data_dir, run_database(spark, "reports"), names)
 
 
@@ -63,9 +68,11 @@ def stay_live_days_strict(spark: SparkSession, data_dir: str, month: str = REPOR
     return st.stay_live_days(t.check_in, t.stay, month, strict=True)
 
 
-def monthly_occupancy(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+def monthly_occupancy(
+    spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, database: str | None = None
+) -> DataFrame:
     """Warehouse job: occupancy per month, hotel and room for ``month``."""
-    db = _warehouse(spark, data_dir, ("check_in", "stay"))
+    db = _warehouse(spark, data_dir, ("check_in", "stay"), database)
     return st.monthly_occupancy(warehouse_scan(spark, db, "check_in"), warehouse_scan(spark, db, "stay"), month)
 
 
@@ -124,10 +131,10 @@ def guest_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return _guest_stays(_src(spark, data_dir))
 
 
-def guest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def guest_summary(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Warehouse job: chain-wide guest totals, saved as ``guest_summary``."""
     names = ("guest", "booking", "check_in", "stay")
-    db = _warehouse(spark, data_dir, names)
+    db = _warehouse(spark, data_dir, names, database)
     stays = gu.guest_stays(*[warehouse_scan(spark, db, n) for n in names])
     return _saved(spark, gu.guest_summary(stays), db, "guest_summary")
 
@@ -215,10 +222,12 @@ def room_activity(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH)
     return rm.room_activity(t.stay, t.booked_room, t.check_in, month)
 
 
-def room_report(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
+def room_report(
+    spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, database: str | None = None
+) -> DataFrame:
     """Warehouse job: the per-stay room report, saved as ``room_report``."""
     names = ("stay", "booked_room", "check_in")
-    db = _warehouse(spark, data_dir, names)
+    db = _warehouse(spark, data_dir, names, database)
     report = rm.room_report(*[warehouse_scan(spark, db, n) for n in names], month)
     return _saved(spark, report, db, "room_report")
 

@@ -18,13 +18,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import DateType, TimestampType
 
 from roomledger.sources import schemas
 from roomledger.sources.operational import table_path
 
 SNAPSHOT_ORDER = ("booked_room", "booking", "guest", "check_in", "stay", "room_info")
 
+# Warehouse copies of the two largest tables share one bucketing on the key
+# every stay report joins them on, so those joins need no shuffle.
+CO_LOCATED = {"check_in": "check_in_id", "stay": "check_in_id"}
+
 
 def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
@@ -59,17 +63,26 @@ def snapshot_refresh(
     read_source: Callable[[str], DataFrame],
     database: str,
     tables: Iterable[str] = SNAPSHOT_ORDER,
+    num_buckets: int | None = None,
 ) -> DataFrame:
     """Recopy operational tables into the warehouse, each replaced whole.
 
     ``read_source(name)`` returns the source table (JDBC or files) with its
     declared schema.  Rerunning leaves the same contents, never doubled.
-    Returns one row per table with the row count the warehouse now holds.
+    ``check_in`` and ``stay`` are stored bucketed and sorted on
+    ``check_in_id`` with the same bucket count (default: the session's
+    shuffle partitions), so reports that join them read co-located buckets
+    instead of shuffling both tables.  Returns one row per table with the
+    row count the warehouse now holds.
     """
+    buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = []
     for name in tables:
         target = qualified(database, name)
-        read_source(name).write.mode("overwrite").format("parquet").saveAsTable(target)
+        writer = read_source(name).write.mode("overwrite").format("parquet")
+        if name in CO_LOCATED:
+            writer = writer.bucketBy(buckets, CO_LOCATED[name]).sortBy(CO_LOCATED[name])
+        writer.saveAsTable(target)
         counts.append(
             spark.table(target).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"
@@ -149,14 +162,14 @@ def conform_booked_rooms(df: DataFrame) -> DataFrame:
 
 
 def _cell_text(col: F.Column, kind) -> F.Column:
+    """Readable text of a value: numbers in plain decimal (money keeps its two
+    decimals), times as ``yyyy-MM-dd HH:mm:ss`` plus any non-zero fraction."""
     if isinstance(kind, TimestampType):
         micros = F.pmod(F.unix_micros(col), F.lit(1_000_000))
         fraction = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
         return F.concat(
             F.date_format(col, "yyyy-MM-dd HH:mm:ss"), F.when(micros != 0, F.concat(F.lit("."), fraction)).otherwise("")
         )
-    if isinstance(kind, (IntegralType, DecimalType, StringType)):
-        return col.cast("string")
     return col.cast("string")
 
 

@@ -3,6 +3,7 @@ month filters and column pruning reaching the Parquet scan."""
 
 import pytest
 
+from roomledger.operators import stays
 from roomledger.plans import calendar as cal_jobs
 from roomledger.plans import reports
 from roomledger.plans import reviews as review_jobs
@@ -51,3 +52,23 @@ def test_month_filter_and_pruning_reach_the_scan(spark, capsys):
     read = next(line for line in stay_scan.splitlines() if line.startswith("ReadSchema"))
     assert "LessThan(checking_time" in pushed and "GreaterThanOrEqual(true_chkout_time" in pushed
     assert "room_money" not in read
+
+
+def test_warehouse_copies_join_without_shuffling_the_tables(spark, capsys):
+    from roomledger.session import run_database
+    from roomledger.sources.operational import read_table
+    from roomledger.sources.warehouse import snapshot_refresh, warehouse_scan
+
+    folder = data_dir("sf0.001")
+    db = run_database(spark, "test_buckets")
+    snapshot_refresh(spark, lambda n: read_table(spark, folder, n), db, tables=("check_in", "stay"), num_buckets=4)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = stays.monthly_occupancy(warehouse_scan(spark, db, "check_in"), warehouse_scan(spark, db, "stay"), "201703")
+        plan = plan_text(report, capsys, "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    tree = plan.split("\n\n")[0]
+    join_subtree = tree[tree.index("SortMergeJoin"):]
+    assert "Exchange" not in join_subtree
