@@ -114,6 +114,19 @@ def approx_guests_by_hotel_month(stays: DataFrame, lg_config_k: int = 14) -> Dat
     )
 
 
+def approx_guests_by_hotel_quarter(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct guests per arrival quarter and hotel, merged from
+    the monthly sketches of :func:`guest_sketches` (no rereading of stays).
+    A guest arriving in two months of a quarter counts once."""
+    quarter = F.concat(F.substring("month", 1, 4), F.lit("Q"), F.ceil(F.substring("month", 5, 2).cast("int") / 3))
+    merged = sketches.groupBy(quarter.alias("quarter"), "hotel_id").agg(
+        F.hll_union_agg("guest_sketch").alias("guest_sketch")
+    )
+    return merged.select(
+        "quarter", "hotel_id", F.hll_sketch_estimate("guest_sketch").cast("double").alias("approx_guests")
+    )
+
+
 def top_guests_by_spend(stays: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` guests by spend (ties broken by smaller ``customer_id``).
 

@@ -194,6 +194,60 @@ def hotel_monthly_occupancy(series: DataFrame, room_info: DataFrame) -> DataFram
     )
 
 
+def revenue_per_available_room(check_in: DataFrame, stay: DataFrame, room_info: DataFrame) -> DataFrame:
+    """Monthly hotel KPIs: occupied room-nights, room revenue, occupancy,
+    average daily rate (ADR) and revenue per available room (RevPAR).
+
+    Unlike the occupancy report, a stay's room price is spread over its
+    nights: a night is a date D with date(in) <= D < date(out), and each
+    month gets ``room_money * nights in month / nights``; a same-day stay
+    gives its whole price to its arrival month and no night.  Stays without
+    both times, or ending before they start, are left out.  Available
+    room-nights are the hotel's rooms in ``room_info`` times the month's
+    days; ratios are NULL when their divisor is 0.  Each stay is expanded to
+    the months it spans and everything is aggregated in one pass.
+    """
+    both = stay.where(
+        F.col("checking_time").isNotNull()
+        & F.col("true_chkout_time").isNotNull()
+        & (F.col("true_chkout_time") >= F.col("checking_time"))
+    )
+    joined = checkin_stays(check_in, both)
+    d_in = cal.utc_date(F.col("checking_time"))
+    d_out = cal.utc_date(F.col("true_chkout_time"))
+    last_night = F.greatest(F.date_sub(d_out, 1), d_in)
+    months = F.sequence(F.trunc(d_in, "MM"), F.trunc(last_night, "MM"), F.expr("INTERVAL 1 MONTH"))
+    exploded = joined.select(
+        "hotel_id",
+        F.col("room_money").cast("double").alias("price"),
+        d_in.alias("d_in"),
+        d_out.alias("d_out"),
+        F.explode(months).alias("m0"),
+    ).withColumn("m1", F.add_months("m0", 1))
+    total = F.datediff("d_out", "d_in")
+    inside = F.greatest(F.lit(0), F.datediff(F.least("d_out", "m1"), F.greatest("d_in", "m0")))
+    share = F.when(total == 0, F.lit(1.0)).otherwise(inside / total)
+    per_month = exploded.groupBy(cal.yyyymm(F.col("m0")).alias("month"), "hotel_id").agg(
+        F.sum(inside).cast("long").alias("occupied_room_nights"),
+        F.sum(F.col("price") * share).alias("room_revenue"),
+        F.max(F.datediff("m1", "m0")).alias("month_days"),
+    )
+    rooms = room_info.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
+    out = per_month.join(rooms, "hotel_id", "left").withColumn("rooms", F.coalesce("rooms", F.lit(0)).cast("long"))
+    available = F.col("rooms") * F.col("month_days")
+    return out.select(
+        "month",
+        "hotel_id",
+        "rooms",
+        available.alias("available_room_nights"),
+        "occupied_room_nights",
+        "room_revenue",
+        F.try_divide(F.col("occupied_room_nights").cast("double"), available).alias("occupancy"),
+        F.try_divide(F.col("room_revenue"), F.col("occupied_room_nights")).alias("adr"),
+        F.try_divide(F.col("room_revenue"), available).alias("revpar"),
+    )
+
+
 def hotel_revenue_ranking(occupancy: DataFrame) -> DataFrame:
     """Hotels ranked by the month's check-in fees (ties share a rank).
 
@@ -453,3 +507,35 @@ SELECT CAST(rank() OVER (ORDER BY sum_money DESC NULLS LAST) AS INTEGER) AS reve
 FROM h
 """
 )
+
+REVENUE_PER_AVAILABLE_ROOM_SQL = """
+WITH j AS (
+  SELECT c.hotel_id, CAST(s.room_money AS DOUBLE) AS price,
+         CAST(timezone('UTC', s.checking_time) AS DATE) AS din,
+         CAST(timezone('UTC', s.true_chkout_time) AS DATE) AS dout
+  FROM check_in c JOIN stay s ON c.check_in_id = s.check_in_id
+  WHERE s.checking_time IS NOT NULL AND s.true_chkout_time IS NOT NULL AND s.true_chkout_time >= s.checking_time
+), m AS (
+  SELECT *, CAST(unnest(generate_series(date_trunc('month', din),
+                                        date_trunc('month', greatest(dout - INTERVAL 1 DAY, din)),
+                                        INTERVAL 1 MONTH)) AS DATE) AS m0
+  FROM j
+), n AS (
+  SELECT *, CAST(m0 + INTERVAL 1 MONTH AS DATE) AS m1, date_diff('day', din, dout) AS total FROM m
+), p AS (
+  SELECT strftime(m0, '%Y%m') AS month, hotel_id, date_diff('day', m0, m1) AS month_days,
+         greatest(0, date_diff('day', greatest(din, m0), least(dout, m1))) AS inside, price, total
+  FROM n
+), h AS (
+  SELECT month, hotel_id, CAST(SUM(inside) AS BIGINT) AS occupied_room_nights,
+         SUM(price * CASE WHEN total = 0 THEN 1.0 ELSE inside / total END) AS room_revenue,
+         MAX(month_days) AS month_days
+  FROM p GROUP BY month, hotel_id
+), r AS (SELECT hotel_id, COUNT(*) AS rooms FROM room_info GROUP BY hotel_id)
+SELECT h.month, h.hotel_id, CAST(coalesce(r.rooms, 0) AS BIGINT) AS rooms,
+       coalesce(r.rooms, 0) * h.month_days AS available_room_nights, h.occupied_room_nights, h.room_revenue,
+       CAST(h.occupied_room_nights AS DOUBLE) / NULLIF(coalesce(r.rooms, 0) * h.month_days, 0) AS occupancy,
+       h.room_revenue / NULLIF(h.occupied_room_nights, 0) AS adr,
+       h.room_revenue / NULLIF(coalesce(r.rooms, 0) * h.month_days, 0) AS revpar
+FROM h LEFT JOIN r ON h.hotel_id = r.hotel_id
+"""

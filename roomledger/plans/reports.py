@@ -91,6 +91,11 @@ def hotel_monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.hotel_monthly_occupancy(st.occupancy_series(t.check_in, t.stay), t.room_info)
 
 
+def revenue_per_available_room(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _src(spark, data_dir)
+    return st.revenue_per_available_room(t.check_in, t.stay, t.room_info)
+
+
 def hotel_revenue_ranking(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
     t = _src(spark, data_dir)
     return st.hotel_revenue_ranking(st.monthly_occupancy(t.check_in, t.stay, month))
@@ -155,6 +160,10 @@ def approx_guests_by_hotel_month(spark: SparkSession, data_dir: str) -> DataFram
     return gu.approx_guests_by_hotel_month(_guest_stays(_src(spark, data_dir)))
 
 
+def approx_guests_by_hotel_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gu.approx_guests_by_hotel_quarter(gu.guest_sketches(_guest_stays(_src(spark, data_dir))))
+
+
 def top_guests_by_spend(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     return gu.top_guests_by_spend(_guest_stays(_src(spark, data_dir)), top)
 

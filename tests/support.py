@@ -65,14 +65,43 @@ def spark_frame(df) -> pd.DataFrame:
     return pd.DataFrame(df.collect(), columns=df.columns, dtype=object) if df.columns else pd.DataFrame()
 
 
+def _is_fraction(v) -> bool:
+    return isinstance(v, float) and not math.isnan(v) and not float(v).is_integer()
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    for x, y in zip(a, b):
+        fx = isinstance(x, (float, decimal.Decimal)) and _canon(x) != "NULL"
+        fy = isinstance(y, (float, decimal.Decimal)) and _canon(y) != "NULL"
+        if fx and fy:
+            if not math.isclose(float(x), float(y), rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif _canon(x) != _canon(y):
+            return False
+    return True
+
+
+def _loose_key(row: tuple) -> tuple:
+    return tuple(f"{float(v):.5g}" if _is_fraction(v) else _canon(v) for v in row)
+
+
 def diff(spark_df, expected: pd.DataFrame, limit: int = 5) -> str:
-    """Empty string when equal, else a short description of the difference."""
+    """Empty string when equal, else a short description of the difference.
+
+    Values compare exactly after canonical formatting, except doubles, which
+    may differ in the last bits between engines (summation order) and are
+    compared with a relative tolerance of 1e-7.
+    """
     got = spark_frame(spark_df)
     if list(got.columns) != list(expected.columns):
         return f"columns differ: {list(got.columns)} vs {list(expected.columns)}"
     a, b = canonical_rows(got), canonical_rows(expected)
     if a == b:
         return ""
+    rows_a = sorted(got.astype(object).itertuples(index=False, name=None), key=_loose_key)
+    rows_b = sorted(expected.astype(object).itertuples(index=False, name=None), key=_loose_key)
+    if len(rows_a) == len(rows_b) and all(_close(x, y) for x, y in zip(rows_a, rows_b)):
+        return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"rows {sum(a.values())} vs {sum(b.values())}; only spark {only_a}; only duckdb {only_b}"

@@ -134,6 +134,26 @@ def test_approx_guests_within_five_percent(spark, regular):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
+def test_quarterly_guests_merge_monthly_sketches(spark, regular):
+    stays_df = guests.guest_stays(regular.guest, regular.booking, regular.check_in, regular.stay)
+    quarter = F.concat(
+        F.date_format("checking_time", "yyyy"), F.lit("Q"), F.quarter("checking_time").cast("string")
+    )
+    exact = {
+        (r.q, r.hotel_id): r.n
+        for r in stays_df.where(F.col("checking_time").isNotNull())
+        .groupBy(quarter.alias("q"), "hotel_id")
+        .agg(F.countDistinct("customer_id").alias("n"))
+        .collect()
+    }
+    approx = {
+        (r.quarter, r.hotel_id): r.approx_guests
+        for r in guests.approx_guests_by_hotel_quarter(guests.guest_sketches(stays_df)).collect()
+    }
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
 def test_fee_quantiles_are_fees_near_the_exact_rank(spark, odd):
     fees = defaultdict(list)
     for r in odd.check_in.where(F.col("sum_fee").isNotNull()).collect():
