@@ -173,13 +173,16 @@ def normalized_phone(c: F.Column) -> F.Column:
 def guest_clusters(guest: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Group guest records of one person, linked by certificate or phone.
 
-    Connected components over the bipartite graph guest <-> identifier,
-    computed by minimum-label propagation with pointer jumping: each round
-    gives every identifier the smallest label of its guests, every guest the
-    smallest label of its identifiers, then replaces each label by its
-    label's label.  Rounds repeat until no label changes (no cap), so the
-    result is exact; each round is a few shuffles over the edge list and
-    its lineage is cut with a reliable checkpoint.
+    Connected components over the bipartite graph guest <-> identifier.
+    Only identifiers held by two or more guests can link anyone, so the
+    rounds run over the guests holding such a shared identifier; everyone
+    else is a cluster of one.  Each round is minimum-label propagation with
+    pointer jumping: every identifier takes the smallest label of its
+    guests, every guest the smallest label of its identifiers, then each
+    label is replaced by its label's label.  Rounds repeat until no label
+    changes (no cap), so the result is exact.  A round is a few shuffles
+    over the shared edges; its result is cached and reliably checkpointed,
+    which cuts the lineage, and the change flag is counted from it.
 
     ``cluster_id`` is the smallest ``customer_id`` of the group and
     ``cluster_size`` its number of customers.
@@ -193,32 +196,30 @@ def guest_clusters(guest: DataFrame, checkpoint: bool = True) -> DataFrame:
         .where(F.col("key").isNotNull() & (F.length("key") > 2))
         .distinct()
     )
-    if checkpoint:
-        edges = edges.checkpoint()
-    labels = guest.select("customer_id", F.col("customer_id").alias("label")).distinct()
+    shared_keys = edges.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= 2)
+    edges = edges.join(shared_keys.select("key"), "key", "left_semi")
+    edges = edges.cache().checkpoint() if checkpoint else edges.cache()
+    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     while True:
         key_label = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_label, "key").groupBy("customer_id").agg(F.min("key_label").alias("offered"))
         stepped = labels.join(offered, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("offered", "label")).alias("label")
+            "customer_id", F.col("label").alias("before"), F.least("label", F.coalesce("offered", "label")).alias("label")
         )
         jump = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("label_of_label"))
         jumped = stepped.join(jump, "label", "left").select(
-            "customer_id", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
+            "customer_id", "before", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
         )
-        jumped = jumped.checkpoint() if checkpoint else jumped.cache()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "customer_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        jumped = jumped.cache().checkpoint() if checkpoint else jumped.cache()
+        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.select("customer_id", "label")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    everyone = guest.select("customer_id").distinct().join(labels, "customer_id", "left").select(
+        "customer_id", F.coalesce("label", "customer_id").alias("label")
+    )
+    sizes = everyone.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return everyone.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long")
     )
 
