@@ -128,6 +128,14 @@ def quarantine(spark: SparkSession, t: Mapping[str, DataFrame], database: str) -
     )
 
 
+def validate(
+    spark: SparkSession, t: Mapping[str, DataFrame], database: str
+) -> tuple[Mapping[str, DataFrame], DataFrame]:
+    """Quarantine offending rows and count violations; the sources are
+    passed on unchanged for the reports, beside the counts."""
+    return t, quarantine(spark, t, database)
+
+
 OPS_VALIDATION_SQL = r"""
 WITH c AS (
   SELECT 'stay' AS table_name, 'duplicate_row' AS rule,

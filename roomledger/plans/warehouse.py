@@ -51,29 +51,34 @@ def warehouse_scan(spark: SparkSession, data_dir: str, table: str = "check_in")
     return wh.warehouse_scan(spark, db, table)
 
 
-def _history_load(spark: SparkSession, data_dir: str, source: str, table: str, month: str, runs: int, overwrite: bool):
+def monthly_load(
+    spark: SparkSession, data_dir: str, table: str, month: str, overwrite: bool = False, runs: int = 1
+) -> DataFrame:
+    """Load the whole operational ``table`` (``booked_room`` or ``guest``) as
+    partition ``month`` of its history table ``<table>_history``, creating
+    the histories if absent; returns the partition as stored."""
     use_utc(spark)
     db = run_database(spark, "history")
     wh.create_history_tables(spark, db)
     stored = None
     for _ in range(runs):
-        stored = wh.monthly_load(spark, read_table(spark, data_dir, source), db, table, month, overwrite=overwrite)
+        stored = wh.monthly_load(spark, read_table(spark, data_dir, table), db, f"{table}_history", month, overwrite)
     return stored
 
 
 def monthly_booked_room_load(spark: SparkSession, data_dir: str, month: str = "201703") -> DataFrame:
     """Append all booked rooms as partition ``month`` of the booked-room history."""
-    return _history_load(spark, data_dir, "booked_room", "booked_room_history", month, 1, False)
+    return monthly_load(spark, data_dir, "booked_room", month)
 
 
 def monthly_guest_load(spark: SparkSession, data_dir: str, month: str = "201703") -> DataFrame:
     """Append the guest register as partition ``month`` of the guest history."""
-    return _history_load(spark, data_dir, "guest", "guest_history", month, 1, False)
+    return monthly_load(spark, data_dir, "guest", month)
 
 
 def monthly_load_overwrite(spark: SparkSession, data_dir: str, month: str = "201703") -> DataFrame:
     """Reload partition ``month`` twice with overwrite: one copy remains."""
-    return _history_load(spark, data_dir, "booked_room", "booked_room_history", month, 2, True)
+    return monthly_load(spark, data_dir, "booked_room", month, overwrite=True, runs=2)
 
 
 def materialize_report(
@@ -107,4 +112,5 @@ def ops_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     t = Sources(spark, data_dir)
     tables = {n: getattr(t, n) for n in ("guest", "booking", "booked_room", "check_in", "stay", "room_info")}
-    return validation.quarantine(spark, tables, run_database(spark, "quarantine"))
+    _, counts = validation.validate(spark, tables, run_database(spark, "quarantine"))
+    return counts
