@@ -2,8 +2,8 @@
 
 Scale notes: a few agency accounts carry a large share of all bookings, so
 the guest-to-booking link is a left-semi join (the guest table is unique on
-``customer_id`` and contributes no columns) that adaptive execution can
-split when one key is hot.  Distinct guest counts are planned by Catalyst
+``customer_id`` and contributes no columns) whose heavy accounts are split
+off and joined through a broadcast of just their keys.  Distinct guest counts are planned by Catalyst
 as a two-level aggregation keyed by (group, customer), which spreads a hot
 hotel across tasks.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions import calendar as cal
+from roomledger.operators.dimensions import skew_split_join
 
 GUEST_STAY_COLUMNS = (
     "customer_id",
@@ -33,10 +34,11 @@ def guest_stays(guest: DataFrame, booking: DataFrame, check_in: DataFrame, stay:
 
     Inner equality joins; a NULL or unmatched key at any step drops the row
     (walk-ins, unknown guests, bookings never checked in).  ``guest`` is
-    unique on ``customer_id``, so the first join is a semi join.
+    unique on ``customer_id``, so the first join is a semi join, split so
+    that the bookings of heavy accounts (agencies) skip the shuffle.
     """
-    known = booking.select("booking_id", "customer_id").join(
-        guest.select("customer_id"), "customer_id", "left_semi"
+    known = skew_split_join(
+        booking.select("booking_id", "customer_id"), guest.select("customer_id"), "customer_id", "left_semi"
     )
     with_checkin = known.join(check_in.select("check_in_id", "booking_id", "hotel_id", "sum_fee"), "booking_id")
     st = stay.select("check_in_id", "checkin_room_id", "roominfo_id", "checking_time", "true_chkout_time")

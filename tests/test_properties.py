@@ -44,6 +44,21 @@ def test_parse_and_rejects_cover_the_feed_once(spark, odd):
     assert reviews.parse_reviews(feed).count() + reviews.review_rejects(feed).count() == feed.count()
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_skew_split_join_equals_plain_join(spark, how):
+    from roomledger.operators.dimensions import skew_split_join
+
+    fact = spark.createDataFrame(
+        [(i, 1 if i % 3 else (2 if i % 2 else None)) for i in range(300)] + [(900, 7), (901, 8)], "id int, k int"
+    )
+    dim = spark.createDataFrame([(1, "agency"), (2, "b"), (7, "c")], "k int, name string")
+    right = dim if how == "inner" else dim.select("k")
+    got = skew_split_join(fact, right, "k", how, heavy_share=0.2)
+    want = fact.join(right, "k", how)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
 def test_room_type_rollup_adds_up_to_hotel_rollup(spark, regular):
     typed = rooms.room_type_lookup(
         rooms.room_report(regular.stay, regular.booked_room, regular.check_in, "201703"), regular.room_info
