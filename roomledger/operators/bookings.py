@@ -121,10 +121,7 @@ def cancellation_features(booked_room: DataFrame, booking: DataFrame, room_info:
         F.col("customer_id").isNull().cast("double").alias("no_guest"),
     )
     rooms_per_booking = booked_room.groupBy("booking_id").agg(F.count(F.lit(1)).alias("rooms_in_booking"))
-    base = (
-        booked_room.join(bk, "booking_id", "left")
-        .join(rooms_per_booking, "booking_id", "left")
-    )
+    base = booked_room.join(bk, "booking_id", "left").join(rooms_per_booking, "booking_id", "left")
     base = join_dimension(base, room_info.select("roominfo_id", "hotel_id", "room_type_id"), "roominfo_id", "left")
     lead = (F.unix_micros("arrive_ts") - F.unix_micros("booktime")) / F.lit(float(cal.MICROS_PER_DAY))
     label = F.when(F.col("bookvalid_flag") == 0, 1.0).when(F.col("checkin_room_id").isNotNull(), 0.0)
@@ -146,7 +143,7 @@ def cancellation_features(booked_room: DataFrame, booking: DataFrame, room_info:
         F.coalesce(F.col("rooms_in_booking").cast("double"), F.lit(1.0)).alias("rooms_in_booking"),
         F.hour("booktime").cast("double").alias("book_hour"),
         F.dayofweek("booktime").cast("double").alias("book_weekday"),
-        "no_guest",
+        F.coalesce(F.col("no_guest"), F.lit(1.0)).alias("no_guest"),
     )
 
 

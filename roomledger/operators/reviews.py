@@ -271,7 +271,7 @@ FROM ok GROUP BY hotel_id
 HOURLY_REVIEW_VOLUME_SQL = (
     _DEDUPED
     + """
-SELECT hotel_id, date_trunc('hour', ingest_ts) AS hour_start, COUNT(*) AS reviews,
+SELECT hotel_id, timezone('UTC', date_trunc('hour', timezone('UTC', ingest_ts))) AS hour_start, COUNT(*) AS reviews,
        COUNT(*) FILTER (WHERE sum_score <= 3) AS bad, AVG(sum_score) AS avg_score
 FROM ok WHERE ingest_ts IS NOT NULL GROUP BY 1, 2
 """
