@@ -26,26 +26,30 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only a local-mode session without one gets a
+    Read from the session (the context's checkpoint directory or
+    ``spark.checkpoint.dir``).  Only a local-mode session without one gets a
     fresh temporary folder; on a cluster the setting is required, because
     a machine-local folder is not visible to other executors.
     """
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext
+        sc = None
+    found = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if found:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(found)
         return found.rstrip("/")
-    if not sc.master.startswith("local"):
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
             "executor can reach (for example on HDFS or an object store)"
         )
     local = tempfile.mkdtemp(prefix="roomledger-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+    if sc is not None:
+        sc.setCheckpointDir(local)
+    return sc.getCheckpointDir().rstrip("/") if sc is not None else local
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
