@@ -96,14 +96,33 @@ def partitioned_scan(
 
 
 class Sources:
-    """Lazy access to the operational tables of one export folder."""
+    """Lazy access to the operational tables, with their declared schemas.
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    ``fmt`` is a file format (``location`` is the export folder holding
+    ``<table>.<fmt>``) or ``"jdbc"`` (``location`` is the database URL and
+    ``properties`` the connection properties; ``schema_prefix`` names the
+    database schema, e.g. ``"wsc."``).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        fmt: str = "parquet",
+        properties: Mapping[str, str] | None = None,
+        schema_prefix: str = "",
+    ):
         self.spark = spark
-        self.data_dir = data_dir
+        self.location = location
         self.fmt = fmt
+        self.properties = dict(properties or {})
+        self.schema_prefix = schema_prefix
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.ALL_SOURCES:
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name, fmt=self.fmt)
+        if self.fmt == "jdbc":
+            return read_jdbc_table(
+                self.spark, self.location, self.schema_prefix + name, self.properties, schemas.ALL_SOURCES[name]
+            )
+        return read_table(self.spark, self.location, name, fmt=self.fmt)
