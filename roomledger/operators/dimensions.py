@@ -51,7 +51,8 @@ def skew_split_join(
 
     A key is heavy when it holds more than ``heavy_share`` of the fact rows,
     so there are at most ``1 / heavy_share`` heavy keys; they are found with
-    a map-side-combined count.  Fact rows of heavy keys join a broadcast of
+    a map-side-combined count compared with the fact's row count (a scalar
+    subquery of the same plan, not a separate driver action).  Fact rows of heavy keys join a broadcast of
     those keys' dimension rows (at most ``1 / heavy_share`` rows, one per
     key); all other rows use a regular shuffle join.  ``how`` is ``inner``
     or ``left_semi``.  The result is the same multiset of rows as the plain
@@ -60,8 +61,7 @@ def skew_split_join(
     if how not in ("inner", "left_semi"):
         raise ValueError("how must be 'inner' or 'left_semi'")
     keyed = fact.where(F.col(key).isNotNull())
-    total = keyed.count()
-    limit = max(int(total * heavy_share), 1)
+    limit = keyed.select(F.greatest(F.count(F.lit(1)) * F.lit(heavy_share), F.lit(1.0))).scalar()
     heavy_keys = (
         keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > limit).select(key).cache()
     )
