@@ -304,6 +304,24 @@ def in_house_daily(stays_with_hotel: DataFrame) -> DataFrame:
     )
 
 
+def hotel_daily_occupancy(audit: DataFrame, room_info: DataFrame) -> DataFrame:
+    """Nightly occupancy rate per hotel: rooms in house (from the night audit
+    of :func:`in_house_daily`) against the hotel's rooms in ``room_info``.
+
+    ``rooms`` is 0 for a hotel missing from the room list, and then
+    ``occupancy`` is NULL.  The room count per hotel is a tiny aggregate.
+    """
+    rooms = room_info.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
+    out = audit.join(rooms, "hotel_id", "left").withColumn("rooms", F.coalesce("rooms", F.lit(0)).cast("long"))
+    return out.select(
+        "hotel_id",
+        "night",
+        "rooms_occupied",
+        "rooms",
+        F.try_divide(F.col("rooms_occupied").cast("double"), F.col("rooms")).alias("occupancy"),
+    )
+
+
 def arrivals_departures_daily(stays_with_hotel: DataFrame) -> DataFrame:
     """Room arrivals and departures per hotel and UTC day, in one pass.
 
@@ -539,3 +557,20 @@ SELECT h.month, h.hotel_id, CAST(coalesce(r.rooms, 0) AS BIGINT) AS rooms,
        h.room_revenue / NULLIF(coalesce(r.rooms, 0) * h.month_days, 0) AS revpar
 FROM h LEFT JOIN r ON h.hotel_id = r.hotel_id
 """
+
+HOTEL_DAILY_OCCUPANCY_SQL = """
+WITH j AS (
+  SELECT c.hotel_id, s.roominfo_id, CAST(timezone('UTC', s.checking_time) AS DATE) AS din,
+         CAST(timezone('UTC', s.true_chkout_time) AS DATE) AS dout
+  FROM check_in c JOIN stay s ON c.check_in_id = s.check_in_id
+  WHERE s.checking_time IS NOT NULL AND s.true_chkout_time IS NOT NULL
+), n AS (
+  SELECT hotel_id, roominfo_id, CAST(unnest(generate_series(din, dout - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS night
+  FROM j WHERE dout > din
+), a AS (
+  SELECT hotel_id, night, COUNT(DISTINCT roominfo_id) AS rooms_occupied FROM n GROUP BY hotel_id, night
+), r AS (SELECT hotel_id, COUNT(*) AS rooms FROM room_info GROUP BY hotel_id)
+SELECT a.hotel_id, a.night, a.rooms_occupied, CAST(coalesce(r.rooms, 0) AS BIGINT) AS rooms,
+       CAST(a.rooms_occupied AS DOUBLE) / NULLIF(coalesce(r.rooms, 0), 0) AS occupancy
+FROM a LEFT JOIN r ON a.hotel_id = r.hotel_id
+"""

@@ -115,6 +115,11 @@ def in_house_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.in_house_daily(st.checkin_stays(t.check_in, t.stay))
 
 
+def hotel_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _src(spark, data_dir)
+    return st.hotel_daily_occupancy(st.in_house_daily(st.checkin_stays(t.check_in, t.stay)), t.room_info)
+
+
 def arrivals_departures_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _src(spark, data_dir)
     return st.arrivals_departures_daily(st.checkin_stays(t.check_in, t.stay))
