@@ -184,3 +184,38 @@ SELECT checkin_room_id, ms AS diff_ms,
        CAST(year(u) - year(t) AS INTEGER) AS diff_years
 FROM t
 """
+
+PERIOD_BOUNDS_SQL = """
+WITH t AS (SELECT bookedroom_id, booktime, timezone('UTC', booktime) AS u FROM booked_room)
+SELECT bookedroom_id, booktime,
+       timezone('UTC', u - to_days(CAST(isodow(u) - 1 AS INTEGER))) AS week_start,
+       timezone('UTC', u + to_days(CAST(7 - isodow(u) AS INTEGER))) AS week_end,
+       timezone('UTC', date_trunc('day', u)) AS day_start,
+       timezone('UTC', date_trunc('day', u) + INTERVAL 1 DAY - INTERVAL 1 MILLISECOND) AS day_end,
+       timezone('UTC', u - to_days(CAST(day(u) - 1 AS INTEGER))) AS month_first,
+       timezone('UTC', u + to_days(CAST(day(last_day(u)) - day(u) AS INTEGER))) AS month_last
+FROM t
+"""
+
+WEEK_CALENDAR_SQL = """
+WITH y AS (
+  SELECT min(year(timezone('UTC', checking_time))) AS y0, max(year(timezone('UTC', checking_time))) AS y1 FROM stay
+), years AS (
+  SELECT unnest(generate_series(y0, y1)) AS year FROM y WHERE y0 IS NOT NULL
+), w AS (
+  SELECT year,
+         CAST((dayofyear(make_date(year, 12, 31) - CAST(isodow(make_date(year, 12, 31)) - 1 AS INTEGER)) - 1) // 7 + 1
+              AS INTEGER) AS weeks_in_year,
+         make_date(year, 1, 1) + CAST((8 - isodow(make_date(year, 1, 1))) % 7 AS INTEGER) AS first_monday
+  FROM years
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(week AS INTEGER) AS week,
+       first_monday + CAST(7 * (week - 1) AS INTEGER) AS week_start,
+       first_monday + CAST(7 * (week - 1) + 6 AS INTEGER) AS week_end, weeks_in_year
+FROM w, unnest(generate_series(1, weeks_in_year)) AS t(week)
+"""
+
+SHIFT_DATES_SQL = """
+SELECT checkin_room_id, checking_time, timezone('UTC', timezone('UTC', checking_time) + INTERVAL 1 MONTH) AS shifted
+FROM stay
+"""

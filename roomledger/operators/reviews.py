@@ -285,3 +285,46 @@ SELECT CAST(coalesce(timezone('UTC', ingest_ts), timezone('UTC', now())) AS DATE
 FROM ok WHERE sum_score <= 3 GROUP BY 1, 2, 3
 """
 )
+
+ENCODE_REVIEWS_SQL = (
+    _PARSED
+    + r"""
+SELECT feed_partition, feed_offset,
+       concat_ws('|', regexp_replace(coalesce(platform, ''), '[|\r\n]', ' ', 'g'), coalesce(CAST(hotel_id AS VARCHAR), ''),
+                 regexp_replace(coalesce(comment, ''), '[|\r\n]', ' ', 'g'), CAST(sum_score AS VARCHAR),
+                 CAST(clean_score AS VARCHAR), CAST(service_score AS VARCHAR), CAST(security_score AS VARCHAR),
+                 CAST(style_score AS VARCHAR)) AS line
+FROM ok
+"""
+)
+
+DEDUPLICATED_ALERTS_SQL = (
+    _DEDUPED
+    + """
+SELECT feed_partition, feed_offset,
+       CAST(coalesce(timezone('UTC', ingest_ts), timezone('UTC', now())) AS DATE) AS day, platform, hotel_id, comment,
+       sum_score, clean_score, service_score, security_score, style_score,
+       CASE WHEN sum_score = 3 THEN '中等风险' ELSE '高风险' END AS risk_level
+FROM ok WHERE sum_score <= 3
+"""
+)
+
+
+def _review_vs_occupancy_sql() -> str:
+    from roomledger.operators.stays import HOTEL_MONTHLY_OCCUPANCY_SQL
+
+    figures = (
+        _DEDUPED
+        + """
+SELECT strftime(timezone('UTC', ingest_ts), '%Y%m') AS month, hotel_id, COUNT(*) AS reviews,
+       AVG(sum_score) AS avg_score, CAST(COUNT(*) FILTER (WHERE sum_score <= 3) AS DOUBLE) / COUNT(*) AS bad_share
+FROM ok WHERE ingest_ts IS NOT NULL GROUP BY 1, 2
+"""
+    )
+    return f"""
+SELECT o.month, o.hotel_id, o.live_rate, o.sum_live_days, r.reviews, r.avg_score, r.bad_share
+FROM ({HOTEL_MONTHLY_OCCUPANCY_SQL}) o JOIN ({figures}) r ON o.month = r.month AND o.hotel_id = r.hotel_id
+"""
+
+
+REVIEW_VS_OCCUPANCY_SQL = _review_vs_occupancy_sql()

@@ -126,3 +126,8 @@ class Sources:
                 self.spark, self.location, self.schema_prefix + name, self.properties, schemas.ALL_SOURCES[name]
             )
         return read_table(self.spark, self.location, name, fmt=self.fmt)
+
+
+# DuckDB reference SQL: whole-table reads return the stored rows unchanged.
+STAY_SCAN_SQL = "SELECT * FROM stay"
+BOOKED_ROOM_SCAN_SQL = "SELECT * FROM booked_room"

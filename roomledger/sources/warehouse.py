@@ -201,3 +201,21 @@ def write_cells(cells: DataFrame, path: str, num_partitions: int | None = None)
         .write.mode("errorifexists")
         .parquet(path)
     )
+
+
+# DuckDB reference SQL for the warehouse jobs over the operational tables.
+CHECK_IN_SCAN_SQL = "SELECT * FROM check_in"
+
+SNAPSHOT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in SNAPSHOT_ORDER
+)
+
+BOOKED_ROOM_HISTORY_PARTITION_SQL = """
+SELECT bookedroom_id, livetype, CAST(room_money AS DOUBLE) AS room_money,
+       CAST(timezone('UTC', booktime) AS DATE) AS booktime, bookvalid_flag, CAST(paymoney AS DOUBLE) AS paymoney,
+       disable_reason, booking_id, roominfo_id, disable_staff_id, CAST(timezone('UTC', disable_time) AS DATE) AS disable_time,
+       checkin_room_id, '201703' AS month
+FROM booked_room
+"""
+
+GUEST_HISTORY_PARTITION_SQL = "SELECT *, '201703' AS month FROM guest"
