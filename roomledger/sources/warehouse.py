@@ -219,3 +219,22 @@ FROM booked_room
 """
 
 GUEST_HISTORY_PARTITION_SQL = "SELECT *, '201703' AS month FROM guest"
+
+def _cell_sql(column: str, kind) -> str:
+    if isinstance(kind, TimestampType):
+        micros = f"(epoch_us({column}) % 1000000)"
+        return (
+            f"strftime(timezone('UTC', {column}), '%Y-%m-%d %H:%M:%S') || "
+            f"CASE WHEN {micros} <> 0 THEN '.' || rtrim(lpad(CAST({micros} AS VARCHAR), 6, '0'), '0') ELSE '' END"
+        )
+    return f"CAST({column} AS VARCHAR)"
+
+
+WIDE_COLUMN_CELLS_SQL = (
+    "WITH t AS (SELECT CAST(bookedroom_id AS VARCHAR) AS row_key, "
+    + ", ".join(f"{_cell_sql(f.name, f.dataType)} AS {f.name}" for f in schemas.BOOKED_ROOM.fields[1:])
+    + " FROM booked_room) "
+    + "SELECT row_key, 'i' AS family, qualifier, value FROM t UNPIVOT (value FOR qualifier IN ("
+    + ", ".join(f.name for f in schemas.BOOKED_ROOM.fields[1:])
+    + "))"
+)
