@@ -37,9 +37,10 @@ def shared_dir(spark: SparkSession) -> str:
         sc = None
     found = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if found:
+        found = found.rstrip("/")
         if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(found)
-        return found.rstrip("/")
+        return found
     master = sc.master if sc is not None else spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError(
