@@ -6,9 +6,9 @@ count per (table, rule) is returned, every rule present even at zero.  The
 sources themselves pass on unchanged: reports decide what to do with
 flagged rows.
 
-Reference checks are anti joins: against the small room list they are
-broadcast after a size check, between growing tables they are shuffle
-joins.
+Each table is read once for its row rules.  Reference checks are left joins
+against the referenced table's distinct keys: the small room list is
+broadcast after a size check, growing tables are shuffle joins.
 """
 
 from __future__ import annotations
@@ -37,10 +37,6 @@ RULES = (
 )
 
 
-def _tag(df: DataFrame, rule: str) -> DataFrame:
-    return df.withColumn("rule", F.lit(rule))
-
-
 def _extra_copies(df: DataFrame) -> DataFrame:
     """For each group of identical rows, all copies beyond the first."""
     cols = df.columns
@@ -48,60 +44,76 @@ def _extra_copies(df: DataFrame) -> DataFrame:
     return counted.select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")).drop("_copy")
 
 
+def _known(df: DataFrame, reference: DataFrame, key: str, flag: str, small: bool = False) -> DataFrame:
+    """``df`` with ``flag`` true where ``key`` exists in ``reference``.
+
+    A left join against the reference's distinct keys keeps every row once;
+    the small room list is broadcast after a size check.
+    """
+    keys = reference.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    if small:
+        return join_dimension(df, keys, key, "left")
+    return df.join(keys, key, "left")
+
+
+def _flag_rules(df: DataFrame, columns: list[str], checks: list[tuple[str, F.Column]]) -> DataFrame:
+    """One output row per (source row, broken rule), from one pass over ``df``."""
+    broken = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks]), lambda r: r.isNotNull())
+    return df.select(*columns, F.explode(broken).alias("rule"))
+
+
 def violations(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Offending rows per source table, each with a ``rule`` column."""
+    """Offending rows per source table, each with a ``rule`` column.
+
+    Each table is read once for its row rules; reference checks are left
+    joins against the referenced keys, so a row breaking several rules
+    appears once per rule.  Duplicate stay rows come from their own
+    aggregation.
+    """
     stay, check_in, booking = t["stay"], t["check_in"], t["booking"]
     booked_room, room_info, guest = t["booked_room"], t["room_info"], t["guest"]
-    rooms = room_info.select("roominfo_id").distinct()
-    stay_rules = [
-        _tag(_extra_copies(stay), "duplicate_row"),
-        _tag(stay.join(check_in.select("check_in_id"), "check_in_id", "left_anti").select(*stay.columns), "missing_check_in"),
-        _tag(join_dimension(stay, rooms, "roominfo_id", "left_anti").select(*stay.columns), "unknown_room"),
-        _tag(stay.where(F.col("true_chkout_time") < F.col("checking_time")), "reversed_times"),
-        _tag(stay.where(F.col("true_chkout_time").isNull()), "open_stay"),
-    ]
-    check_in_rules = [
-        _tag(
-            check_in.where(F.col("booking_id").isNotNull())
-            .join(booking.select("booking_id"), "booking_id", "left_anti")
-            .select(*check_in.columns),
-            "unknown_booking",
-        ),
-        _tag(check_in.where(F.col("sum_fee") < 0), "negative_fee"),
-    ]
-    booking_rules = [
-        _tag(
-            booking.where(F.col("customer_id").isNotNull())
-            .join(guest.select("customer_id"), "customer_id", "left_anti")
-            .select(*booking.columns),
-            "unknown_guest",
-        ),
-        _tag(
-            booking.where(F.col("arrive_date").isNotNull() & parse_date_text(F.col("arrive_date")).isNull()),
-            "bad_arrive_date",
-        ),
-    ]
-    stay_ids = stay.select("checkin_room_id").distinct()
-    booked_rules = [
-        _tag(
-            join_dimension(booked_room.where(F.col("roominfo_id").isNotNull()), rooms, "roominfo_id", "left_anti").select(
-                *booked_room.columns
-            ),
-            "unknown_room",
-        ),
-        _tag(
-            booked_room.where(F.col("checkin_room_id").isNotNull())
-            .join(stay_ids, "checkin_room_id", "left_anti")
-            .select(*booked_room.columns),
-            "unknown_stay",
-        ),
-    ]
-    return {
-        "stay": reduce(DataFrame.unionByName, stay_rules),
-        "check_in": reduce(DataFrame.unionByName, check_in_rules),
-        "booking": reduce(DataFrame.unionByName, booking_rules),
-        "booked_room": reduce(DataFrame.unionByName, booked_rules),
-    }
+    cin, cout = F.col("checking_time"), F.col("true_chkout_time")
+
+    stay_checked = _known(_known(stay, check_in, "check_in_id", "_has_check_in"), room_info, "roominfo_id", "_has_room", True)
+    stay_rows = _flag_rules(
+        stay_checked,
+        stay.columns,
+        [
+            ("missing_check_in", F.col("_has_check_in").isNull()),
+            ("unknown_room", F.col("_has_room").isNull()),
+            ("reversed_times", cout < cin),
+            ("open_stay", cout.isNull()),
+        ],
+    ).unionByName(_extra_copies(stay).withColumn("rule", F.lit("duplicate_row")))
+
+    check_in_rows = _flag_rules(
+        _known(check_in, booking, "booking_id", "_has_booking"),
+        check_in.columns,
+        [
+            ("unknown_booking", F.col("booking_id").isNotNull() & F.col("_has_booking").isNull()),
+            ("negative_fee", F.col("sum_fee") < 0),
+        ],
+    )
+    booking_rows = _flag_rules(
+        _known(booking, guest, "customer_id", "_has_guest"),
+        booking.columns,
+        [
+            ("unknown_guest", F.col("customer_id").isNotNull() & F.col("_has_guest").isNull()),
+            ("bad_arrive_date", F.col("arrive_date").isNotNull() & parse_date_text(F.col("arrive_date")).isNull()),
+        ],
+    )
+    booked_checked = _known(
+        _known(booked_room, room_info, "roominfo_id", "_has_room", True), stay, "checkin_room_id", "_has_stay"
+    )
+    booked_rows = _flag_rules(
+        booked_checked,
+        booked_room.columns,
+        [
+            ("unknown_room", F.col("roominfo_id").isNotNull() & F.col("_has_room").isNull()),
+            ("unknown_stay", F.col("checkin_room_id").isNotNull() & F.col("_has_stay").isNull()),
+        ],
+    )
+    return {"stay": stay_rows, "check_in": check_in_rows, "booking": booking_rows, "booked_room": booked_rows}
 
 
 def rule_list(spark: SparkSession) -> DataFrame:
