@@ -149,10 +149,10 @@ def guest_summary(spark: SparkSession, data_dir: str, database: str | None = Non
     return _saved(spark, gu.guest_summary(stays), db, "guest_summary")
 
 
-def hotel_guest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_guest_summary(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Guest totals per hotel, saved as ``hotel_guest_summary``."""
     names = ("guest", "booking", "check_in", "stay")
-    db = _warehouse(spark, data_dir, names)
+    db = _warehouse(spark, data_dir, names, database)
     stays = gu.guest_stays(*[warehouse_scan(spark, db, n) for n in names])
     return _saved(spark, gu.hotel_guest_summary(stays), db, "hotel_guest_summary")
 
