@@ -130,3 +130,14 @@ def test_validation_quarantines_offending_rows(spark, odd):
     assert set(counts) == set(validation.RULES)
     stored = spark.table(wh.qualified(db, "quarantine_stay")).where(F.col("rule") == "open_stay")
     assert stored.count() == counts[("stay", "open_stay")] == odd.stay.where(F.col("true_chkout_time").isNull()).count()
+
+
+def test_reports_read_the_same_from_a_snapshot_warehouse(spark):
+    from roomledger.plans import reports
+
+    folder = data_dir("odd")
+    db = run_database(spark, "test_snapshot_reports")
+    wh.snapshot_refresh(spark, lambda name: read_table(spark, folder, name), db, num_buckets=4)
+    assert same_rows(reports.monthly_occupancy(spark, folder, database=db), reports.monthly_occupancy(spark, folder))
+    from_snapshot = reports.guest_summary(spark, folder, database=db).collect()
+    assert from_snapshot == reports.guest_summary(spark, folder).collect()
