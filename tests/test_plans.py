@@ -19,6 +19,11 @@ BATCH_JOBS = [
     reports.guest_stays,
     reports.top_guests_by_spend,
     reports.in_house_daily,
+    reports.hotel_daily_occupancy,
+    reports.revenue_per_available_room,
+    reports.room_report_by_room,
+    reports.repeat_guests,
+    reports.approx_guests_by_hotel_quarter,
     reports.booking_conversion,
     reports.cancellation_report,
     reports.no_show_bookings,
