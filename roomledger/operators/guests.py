@@ -199,8 +199,9 @@ def guest_clusters(guest: DataFrame, checkpoint: bool = True) -> DataFrame:
         .distinct()
     )
     shared_keys = edges.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= 2)
-    edges = edges.join(shared_keys.select("key"), "key", "left_semi")
-    edges = edges.cache().checkpoint() if checkpoint else edges.cache()
+    # Short lineage (scan, explode, distinct, semi join): caching is enough here;
+    # the per-round labels, whose lineage grows, are checkpointed below.
+    edges = edges.join(shared_keys.select("key"), "key", "left_semi").cache()
     labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     while True:
         key_label = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
