@@ -218,12 +218,19 @@ def guest_clusters(guest: DataFrame, checkpoint: bool = True) -> DataFrame:
         labels = jumped.select("customer_id", "label")
         if changed == 0:
             break
-    everyone = guest.select("customer_id").distinct().join(labels, "customer_id", "left").select(
-        "customer_id", F.coalesce("label", "customer_id").alias("label")
-    )
-    sizes = everyone.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return everyone.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long")
+    # Guests holding a shared identifier form every cluster of two or more;
+    # sizes are counted over them, and everyone else is a cluster of one.
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    clustered = labels.join(sizes, "label")
+    return (
+        guest.select("customer_id")
+        .distinct()
+        .join(clustered, "customer_id", "left")
+        .select(
+            "customer_id",
+            F.coalesce("label", "customer_id").alias("cluster_id"),
+            F.coalesce("cluster_size", F.lit(1)).cast("long").alias("cluster_size"),
+        )
     )
 
 
