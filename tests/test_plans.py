@@ -77,3 +77,20 @@ def test_warehouse_copies_join_without_shuffling_the_tables(spark, capsys):
     tree = plan.split("\n\n")[0]
     join_subtree = tree[tree.index("SortMergeJoin"):]
     assert "Exchange" not in join_subtree
+
+
+@pytest.mark.parametrize("limit,broadcast", [(1_000_000, True), (10, False)])
+def test_room_list_is_broadcast_only_under_the_size_limit(spark, capsys, limit, broadcast):
+    from roomledger.operators.dimensions import join_dimension
+    from roomledger.sources.operational import Sources
+
+    t = Sources(spark, data_dir("sf0.001"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_dimension(t.booked_room, t.room_info.select("roominfo_id", "hotel_id"), "roominfo_id", "left", limit)
+        plan = plan_text(joined, capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert ("BroadcastHashJoin" in plan) is broadcast
+    assert ("SortMergeJoin" in plan) is not broadcast
