@@ -94,3 +94,21 @@ def test_room_list_is_broadcast_only_under_the_size_limit(spark, capsys, limit,
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert ("BroadcastHashJoin" in plan) is broadcast
     assert ("SortMergeJoin" in plan) is not broadcast
+
+
+def test_heavy_accounts_skip_the_shuffle_join(spark, capsys):
+    from roomledger.operators.dimensions import skew_split_join
+    from roomledger.sources.operational import Sources
+
+    t = Sources(spark, data_dir("sf0.01"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = skew_split_join(
+            t.booking.select("booking_id", "customer_id"), t.guest.select("customer_id"), "customer_id", "left_semi"
+        )
+        plan = plan_text(joined, capsys)
+        assert joined.count() == t.booking.join(t.guest.select("customer_id"), "customer_id", "left_semi").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
