@@ -107,10 +107,11 @@ def wide_column_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def ops_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rule violations per table and quarantine the offending rows."""
+def ops_validation(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Count rule violations per table and quarantine the offending rows in
+    ``<database>.quarantine_<table>`` (a new database when none is named)."""
     use_utc(spark)
     t = Sources(spark, data_dir)
     tables = {n: getattr(t, n) for n in ("guest", "booking", "booked_room", "check_in", "stay", "room_info")}
-    _, counts = validation.validate(spark, tables, run_database(spark, "quarantine"))
+    _, counts = validation.validate(spark, tables, database or run_database(spark, "quarantine"))
     return counts
