@@ -18,6 +18,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -99,35 +100,46 @@ class Words:
         return self.raw[self.start[i] : self.end[i]].tobytes().decode()
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of each text; ``lower`` folds A-Z first."""
+def split_words(texts: pa.Array, lower: bool = False, alphanumeric: bool = False) -> Words:
+    """Find the words of each text.
+
+    ``lower`` folds A-Z first; ``alphanumeric`` splits at all other ASCII
+    characters too, so punctuation makes no difference.
+    """
     raw, ends = text_buffer(texts)
     if lower:
         raw = np.where((raw >= 65) & (raw <= 90), raw | 32, raw)
-    inside = np.zeros(len(raw) + 1, dtype=bool)
-    inside[:-1] = ~_SPACE[raw]
+    within = np.zeros(len(raw) + 1, dtype=bool)
+    within[:-1] = ~(_NOT_ALPHANUMERIC if alphanumeric else _SPACE)[raw]
     before = np.zeros(len(raw) + 1, dtype=bool)
-    before[1:] = inside[:-1]
+    before[1:] = within[:-1]
     before[ends] = False  # a word never runs on into the next text
-    start = np.flatnonzero(inside & ~before)
-    after = inside.copy()
+    start = np.flatnonzero(within & ~before)
+    after = within.copy()
     after[ends] = False
-    end = np.flatnonzero(inside[:-1] & ~after[1:]) + 1
+    end = np.flatnonzero(within[:-1] & ~after[1:]) + 1
     return Words(raw, ends, start, end, np.searchsorted(start, ends))
 
 
+def windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive items, whichever texts they belong to."""
+    h = np.zeros(max(len(hashes) - size + 1, 0), dtype=np.uint64)
+    for i in range(size if len(h) else 0):
+        h *= _MIX
+        h += hashes[i : i + len(h)]
+    return mix(h)
+
+
+def inside(bounds: np.ndarray, size: int) -> np.ndarray:
+    """The first word of every window of ``size`` words that lies inside one text."""
+    first = np.arange(max(int(bounds[-1]) - size + 1, 0))
+    return first[first + size <= np.repeat(bounds[1:], np.diff(bounds))[: len(first)]]
+
+
 def ngrams(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every window of ``size`` words inside one text, and the first word of each."""
-    n = len(hashes) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    h = np.zeros(n, dtype=np.uint64)
-    for i in range(size):
-        h *= _MIX
-        h += hashes[i : i + n]
-    stop = np.repeat(bounds[1:], np.diff(bounds))[:n]
-    at = np.flatnonzero(np.arange(n) + size <= stop)
-    return mix(h[at]), at
+    at = inside(bounds, size)
+    return windows(hashes, size)[at], at
 
 
 def covered(at: np.ndarray, size: int, total: int) -> np.ndarray:
