@@ -28,6 +28,8 @@ TRAIN_DOCS = 1_000
 ROUNDS = 2
 #: A worker forgets the words it has scored once it holds so many.
 CACHED_WORDS = 400_000
+#: Texts scored together; their common words are looked up once.
+SLICE_BYTES = 16 << 20
 _WORD_START = "▁"
 _UNKNOWN = 1e-9
 
@@ -191,6 +193,18 @@ def scorer_of(model: PieceModel) -> TextScorer:
     return TextScorer(model)
 
 
+def _predict(model: PieceModel, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The language of each text, and its share of the text's probability."""
+    texts = [t or "" for t in texts.to_pylist()]
+    best, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    readable = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))]
+    for i, total in zip(readable, scorer_of(model).score([texts[i] for i in readable])):
+        top = int(total.argmax())
+        best[i] = model.languages[top]
+        score[i] = 1 / np.exp(np.maximum(total - total[top], -700)).sum()
+    return best, score
+
+
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every document.
 
@@ -199,25 +213,34 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     text if the model knows no language, is :data:`UNDETERMINED` with score 0.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    languages = model.languages
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the vocabulary
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = scorer_of(shared.value)
         for batch in batches:
-            for part in slices(batch, limit=16 << 20):
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                best, score = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-                readable = [i for i, t in enumerate(texts) if languages and any(map(str.isalpha, t))]
-                for i, total in zip(readable, scorer.score([texts[i] for i in readable])):
-                    top = int(total.argmax())
-                    best[i] = languages[top]
-                    score[i] = float(1 / np.exp(np.maximum(total - total[top], -700)).sum())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(best, pa.string()), pa.array(score, pa.float64())], names=["doc_id", "lang_pred", "score"])
+            for part in slices(batch, limit=SLICE_BYTES):
+                best, score = _predict(shared.value, part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(best, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: PieceModel, least: float) -> DataFrame:
+    """The documents whose language has a score of ``least`` or more, with all their columns.
+
+    A model that knows no language rejects nothing.
+    """
+    if not model.languages:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, limit=SLICE_BYTES):
+                yield part.filter(pa.array(_predict(shared.value, part.column("text"))[1] >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column | str = "doc_id") -> Column:
     """Documents that never train the model: those whose id has a CRC of 2 modulo 4."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
