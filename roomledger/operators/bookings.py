@@ -4,11 +4,13 @@ bill quantiles and a cancellation-risk model.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions import calendar as cal
-from roomledger.operators.dimensions import join_dimension
+from roomledger.operators.dimensions import join_dimension, left_join_known
 
 
 def _room_hotel(room_info: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def booking_conversion(booked_room: DataFrame, stay: DataFrame, room_info: DataF
     booking month.  A reservation counts as stayed once, however often its
     stay row repeats (the stay ids are de-duplicated before the join)."""
     used = stay.select("checkin_room_id").distinct().withColumn("_used", F.lit(1))
-    linked = booked_room.join(used, "checkin_room_id", "left")
+    linked = left_join_known(booked_room, used, "checkin_room_id")
     with_hotel = join_dimension(linked, _room_hotel(room_info), "roominfo_id", "left")
     out = with_hotel.groupBy("hotel_id", cal.yyyymm(F.col("booktime")).alias("month")).agg(
         F.count(F.lit(1)).alias("booked_rooms"),
@@ -92,6 +94,33 @@ def booking_lead_time(booked_room: DataFrame, stay: DataFrame) -> DataFrame:
     )
 
 
+def booking_pace(
+    booked_room: DataFrame,
+    room_plan: DataFrame,
+    room_info: DataFrame,
+    first_night: str = "2016-01-01",
+    last_night: str = "2018-12-31",
+    lead_days: Sequence[int] = (0, 7, 14, 28, 56),
+) -> DataFrame:
+    """Rooms on the books per hotel and stay night, seen some days ahead.
+
+    A planned night counts at midnight UTC so many days before it if the room
+    had been booked by then and wasn't yet cancelled.  Plans are clipped to the
+    nights asked for before they are spread out, and each task sums up its rows
+    before they are shuffled.
+    """
+    planned = room_plan.where("planned_arrival is not null and planned_nights > 0")
+    from_, to = (F.lit(d).cast("date") for d in (first_night, last_night))
+    start = F.greatest("planned_arrival", from_)
+    end = F.least(F.expr("date_add(planned_arrival, planned_nights - 1)"), to)
+    rooms = booked_room.select("bookedroom_id", "roominfo_id", "booktime", "bookvalid_flag", "disable_time").join(planned, "bookedroom_id")
+    nights = join_dimension(rooms, _room_hotel(room_info), "roominfo_id", "left").where(start <= end)
+    seen = nights.withColumn("night", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY")))).withColumn("lead_days", F.explode(F.array(*map(F.lit, lead_days))))
+    at = F.expr("date_sub(night, lead_days)").cast("timestamp")
+    valid = F.col("bookvalid_flag").isNull() | (F.col("bookvalid_flag") != 0) | (F.col("disable_time") >= at)
+    return seen.where((F.col("booktime") < at) & valid).groupBy("hotel_id", "night", "lead_days").agg(F.count(F.lit(1)).alias("rooms_on_books"))
+
+
 def fee_quantiles(check_in: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of check-in bills per hotel.
 
@@ -130,6 +159,7 @@ def cancellation_features(booked_room: DataFrame, booking: DataFrame, room_info:
         "bookedroom_id",
         "booking_id",
         "hotel_id",
+        "arrive_ts",
         label.alias("label"),
         F.coalesce(F.col("livetype"), F.lit("unknown")).alias("livetype"),
         F.coalesce(F.col("hotel_id").cast("string"), F.lit("unknown")).alias("hotel"),
@@ -189,17 +219,27 @@ def cancellation_model(booked_room: DataFrame, booking: DataFrame, room_info: Da
     Returns ``(fitted_pipeline, features)``; training is distributed by
     Spark ML (one pass per optimizer iteration over the cached features).
     """
-    features = cancellation_features(booked_room, booking, room_info).cache()
-    model = cancellation_pipeline().fit(features.where(F.col("label").isNotNull()))
+    features = cancellation_features(booked_room, booking, room_info)
+    resolved = features.where(F.col("label").isNotNull()).cache()
+    model = cancellation_pipeline().fit(resolved)
+    resolved.unpersist()
     return model, features
 
 
-def score_open_reservations(model, features: DataFrame) -> DataFrame:
-    """Cancellation probability of each reservation that is still open
-    (not cancelled and not yet used by a stay)."""
+def open_reservations(features: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Reservations not cancelled, not yet used by a stay and, given ``as_of``,
+    due on that day or later (or without a readable arrival date)."""
+    still = features.where(F.col("label").isNull())
+    if as_of is None:
+        return still
+    return still.where(F.col("arrive_ts").isNull() | (F.to_date("arrive_ts") >= F.lit(as_of).cast("date")))
+
+
+def score_open_reservations(model, features: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Cancellation probability of each of the :func:`open_reservations`."""
     from pyspark.ml.functions import vector_to_array
 
-    open_rows = features.where(F.col("label").isNull())
+    open_rows = open_reservations(features, as_of)
     scored = model.transform(open_rows)
     return scored.select(
         "bookedroom_id",
@@ -254,3 +294,17 @@ SELECT br.bookedroom_id, br.checkin_room_id, br.booktime, s.checking_time,
 FROM booked_room br JOIN stay s ON br.checkin_room_id = s.checkin_room_id
 WHERE br.booktime IS NOT NULL AND s.checking_time IS NOT NULL
 """
+
+BOOKING_PACE_SQL = """
+WITH n AS (
+  SELECT b.*, ri.hotel_id,
+         unnest(generate_series(p.planned_arrival, p.planned_arrival + p.planned_nights - 1, INTERVAL 1 DAY)) AS night
+  FROM booked_room b JOIN room_plan p ON b.bookedroom_id = p.bookedroom_id
+  LEFT JOIN room_info ri ON b.roominfo_id = ri.roominfo_id
+), s AS (SELECT n.*, l.lead_days, timezone('UTC', night - to_days(l.lead_days)) AS at
+         FROM n, (VALUES (0), (7), (14), (28), (56)) l(lead_days)
+         WHERE night BETWEEN TIMESTAMP '2016-01-01' AND TIMESTAMP '2018-12-31')
+SELECT hotel_id, CAST(night AS DATE) AS night, CAST(lead_days AS INTEGER) AS lead_days, COUNT(*) AS rooms_on_books
+FROM s WHERE booktime < at AND (bookvalid_flag IS NULL OR bookvalid_flag <> 0 OR disable_time >= at)
+GROUP BY hotel_id, night, lead_days
+"""

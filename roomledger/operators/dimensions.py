@@ -39,6 +39,16 @@ def join_dimension(
     return fact.join(dimension, on, how)
 
 
+def left_join_known(fact: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left join on a key that many rows of ``fact`` lack.
+
+    Rows without a key match nothing, so they skip the join; shuffled with the
+    others they would all meet in one task.
+    """
+    joined = fact.where(F.col(key).isNotNull()).join(other, key, "left")
+    return joined.unionByName(fact.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def skew_split_join(
     fact: DataFrame,
     dimension: DataFrame,
@@ -63,7 +73,7 @@ def skew_split_join(
     keyed = fact.where(F.col(key).isNotNull())
     limit = keyed.select(F.greatest(F.count(F.lit(1)) * F.lit(heavy_share), F.lit(1.0))).scalar()
     heavy_keys = (
-        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > limit).select(key).cache()
+        keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > limit).select(key)
     )
     heavy_dim = dimension.join(F.broadcast(heavy_keys), key, "left_semi")
     marked = keyed.join(F.broadcast(heavy_keys.withColumn("_heavy", F.lit(True))), key, "left")

@@ -163,6 +163,27 @@ def repeat_guests(stays: DataFrame) -> DataFrame:
     return per_hotel.withColumn("repeat_share", F.col("repeat_guests") / F.col("guests"))
 
 
+def guest_retention(stays: DataFrame) -> DataFrame:
+    """How many guests come back in the months after their first stay.
+
+    A guest belongs to the month of their first arrival anywhere in the chain
+    and is active in each month in which a stay of theirs begins.  A guest's
+    months are collected as a set, which holds one number for each.
+    """
+    month = F.year("checking_time") * 12 + F.month("checking_time") - 1
+    guests = stays.where(F.col("checking_time").isNotNull()).groupBy("customer_id").agg(F.min(month).alias("first"), F.collect_set(month).alias("months"))
+    active = guests.select("first", F.explode("months").alias("month")).groupBy("first", "month").agg(F.count(F.lit(1)).alias("active_guests"))
+    # every guest is active in the first month; this window runs over one row per pair of months
+    size = F.max(F.when(F.col("month") == F.col("first"), F.col("active_guests"))).over(Window.partitionBy("first"))
+    return active.withColumn("cohort_size", size).select(
+        F.format_string("%04d%02d", (F.col("first") / 12).cast("int"), F.col("first") % 12 + 1).alias("cohort"),
+        (F.col("month") - F.col("first")).cast("int").alias("months_after"),
+        "active_guests",
+        "cohort_size",
+        (F.col("active_guests") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def normalized_certificate(c: F.Column) -> F.Column:
     return F.upper(F.regexp_replace(c, r"\s", ""))
 
@@ -183,8 +204,8 @@ def guest_clusters(guest: DataFrame, checkpoint: bool = True) -> DataFrame:
     guests, every guest the smallest label of its identifiers, then each
     label is replaced by its label's label.  Rounds repeat until no label
     changes (no cap), so the result is exact.  A round is a few shuffles
-    over the shared edges; its result is cached and reliably checkpointed,
-    which cuts the lineage, and the change flag is counted from it.
+    over the shared edges; its result is reliably checkpointed, which cuts
+    the lineage, and the change flag is counted from it.
 
     ``cluster_id`` is the smallest ``customer_id`` of the group and
     ``cluster_size`` its number of customers.
@@ -213,11 +234,13 @@ def guest_clusters(guest: DataFrame, checkpoint: bool = True) -> DataFrame:
         jumped = stepped.join(jump, "label", "left").select(
             "customer_id", "before", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
         )
-        jumped = jumped.cache().checkpoint() if checkpoint else jumped.cache()
+        jumped = jumped.checkpoint() if checkpoint else jumped.cache()
         changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
         labels = jumped.select("customer_id", "label")
         if changed == 0:
             break
+    if checkpoint:  # nothing reads the edges any more
+        edges.unpersist()
     # Guests holding a shared identifier form every cluster of two or more;
     # sizes are counted over them, and everyone else is a cluster of one.
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
@@ -298,3 +321,15 @@ SELECT hotel_id, COUNT(*) AS guests, COUNT(*) FILTER (WHERE visits >= 2) AS repe
 FROM v GROUP BY hotel_id
 """
 )
+
+GUEST_RETENTION_SQL = """
+WITH s AS (
+  SELECT DISTINCT g.customer_id, date_trunc('month', timezone('UTC', s.checking_time)) AS month
+  FROM guest g JOIN booking b ON g.customer_id = b.customer_id JOIN check_in c ON b.booking_id = c.booking_id
+  JOIN stay s ON c.check_in_id = s.check_in_id WHERE s.checking_time IS NOT NULL
+), f AS (SELECT *, MIN(month) OVER (PARTITION BY customer_id) AS first FROM s),
+n AS (SELECT first, COUNT(DISTINCT customer_id) AS cohort_size FROM f GROUP BY first)
+SELECT strftime(f.first, '%Y%m') AS cohort, CAST(date_diff('month', f.first, f.month) AS INTEGER) AS months_after,
+       COUNT(*) AS active_guests, n.cohort_size, COUNT(*) / n.cohort_size AS retention
+FROM f JOIN n USING (first) GROUP BY f.first, f.month, n.cohort_size
+"""

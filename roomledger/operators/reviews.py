@@ -152,6 +152,30 @@ def hotel_review_scorecard(unique_reviews: DataFrame) -> DataFrame:
     )
 
 
+def complaint_terms(reviews: DataFrame) -> DataFrame:
+    """Terms that a hotel's bad reviews use more often than its good ones.
+
+    ``reviews`` are parsed reviews, redeliveries included.  A term is a run of
+    letters and digits, in lower case and with full-width characters as ASCII,
+    and counts once per review.
+    """
+    wide, narrow = ("".join(chr(first + i) for i in range(94)) for first in (0xFF01, 0x21))
+    text = F.lower(F.translate("comment", wide, narrow))
+    once = reviews.select("feed_partition", "feed_offset", "hotel_id", (F.col("sum_score") <= 3).alias("bad"), text.alias("text")).distinct()
+    hotels = once.groupBy("hotel_id").agg(F.count_if("bad").alias("all_bad"), F.count_if(~F.col("bad")).alias("all_good"))
+    terms = F.array_distinct(F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    used = once.select("hotel_id", "bad", F.explode(terms).alias("term"))
+    counts = used.groupBy("hotel_id", "term").agg(F.count_if("bad").alias("bad_reviews"), F.count_if(~F.col("bad")).alias("good_reviews"))
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return (
+        counts.join(hotels, "hotel_id")
+        .withColumn("bad_share", share(F.col("bad_reviews"), F.col("all_bad")))
+        .withColumn("good_share", share(F.col("good_reviews"), F.col("all_good")))
+        .where("bad_share > good_share")
+        .select("hotel_id", "term", "bad_reviews", "good_reviews", "bad_share", "good_share")
+    )
+
+
 def hourly_review_volume(unique_reviews: DataFrame) -> DataFrame:
     """Reviews, bad reviews and average rating per hotel and UTC hour."""
     stamped = unique_reviews.where(F.col("ingest_ts").isNotNull())

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions import calendar as cal
+from roomledger.operators.dimensions import join_dimension
 
 CHECKIN_STAY_COLUMNS = (
     "check_in_id",
@@ -204,10 +205,11 @@ def revenue_per_available_room(check_in: DataFrame, stay: DataFrame, room_info:
     gives its whole price to its arrival month and no night.  Stays without
     both times, or ending before they start, are left out.  Available
     room-nights are the hotel's rooms in ``room_info`` times the month's
-    days; ratios are NULL when their divisor is 0.  Each stay is expanded to
-    the months it spans and everything is aggregated in one pass.
+    days; ratios are NULL when their divisor is 0.  A stay imported twice
+    counts once.  Each stay is expanded to the months it spans and everything
+    is aggregated in one pass.
     """
-    both = stay.where(
+    both = stay_dedup(stay).where(
         F.col("checking_time").isNotNull()
         & F.col("true_chkout_time").isNotNull()
         & (F.col("true_chkout_time") >= F.col("checking_time"))
@@ -270,6 +272,44 @@ def stay_dedup(stay: DataFrame) -> DataFrame:
     return stay.dropDuplicates(["checkin_room_id"])
 
 
+def double_booked_rooms(stay: DataFrame, room_info: DataFrame) -> DataFrame:
+    """Periods in which stays of several check-ins held one room at once.
+
+    A stay holds its room from arrival until just before departure.  What one
+    check-in holds is merged first, so repeated and adjoining stays count once.
+    Arrivals and departures in order of time then give the number of check-ins
+    in the room between any two of them.  All windows run over one room.
+    """
+    room = Window.partitionBy("roominfo_id")
+    own = Window.partitionBy("roominfo_id", "check_in_id").orderBy("start", "end")
+    held = stay.where(F.col("checking_time") < F.col("true_chkout_time")).select(
+        "roominfo_id", "check_in_id", F.col("checking_time").alias("start"), F.col("true_chkout_time").alias("end")
+    )
+    apart = F.coalesce(F.col("start") > F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    held = (
+        held.withColumn("apart", apart)
+        .withColumn("part", F.count_if("apart").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("roominfo_id", "check_in_id", "part")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    turns = held.select("roominfo_id", F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))))
+    in_order = room.orderBy("at")
+    levels = (
+        turns.groupBy("roominfo_id", "at")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("inside", F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("until", F.lead("at").over(in_order))
+        .withColumn("begins", (F.col("inside") >= 2) & (F.coalesce(F.lag("inside").over(in_order), F.lit(0)) < 2))
+        .withColumn("conflict", F.count_if("begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    periods = levels.where("inside >= 2").groupBy("roominfo_id", "conflict").agg(F.min("at").alias("conflict_start"), F.max("until").alias("conflict_end"), F.max("inside").alias("most_at_once"))
+    involved = periods.join(held, "roominfo_id").where((F.col("start") < F.col("conflict_end")) & (F.col("end") > F.col("conflict_start")))
+    out = involved.groupBy("roominfo_id", "conflict_start", "conflict_end", "most_at_once").agg(F.countDistinct("check_in_id").alias("check_ins"))
+    return join_dimension(out, room_info.select("roominfo_id", "hotel_id"), "roominfo_id", "left").select(
+        "roominfo_id", "hotel_id", "conflict_start", "conflict_end", "check_ins", "most_at_once"
+    )
+
+
 def open_stays(stays_with_hotel: DataFrame, instant: str) -> DataFrame:
     """Rooms in house at ``instant`` (``yyyy-MM-dd HH:mm:ss`` UTC) and hours in."""
     t = F.lit(f"{instant}+00:00").cast("timestamp")
@@ -531,7 +571,7 @@ WITH j AS (
   SELECT c.hotel_id, CAST(s.room_money AS DOUBLE) AS price,
          CAST(timezone('UTC', s.checking_time) AS DATE) AS din,
          CAST(timezone('UTC', s.true_chkout_time) AS DATE) AS dout
-  FROM check_in c JOIN stay s ON c.check_in_id = s.check_in_id
+  FROM check_in c JOIN (SELECT DISTINCT * FROM stay) s ON c.check_in_id = s.check_in_id
   WHERE s.checking_time IS NOT NULL AND s.true_chkout_time IS NOT NULL AND s.true_chkout_time >= s.checking_time
 ), m AS (
   SELECT *, CAST(unnest(generate_series(date_trunc('month', din),

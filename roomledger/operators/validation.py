@@ -7,7 +7,7 @@ sources themselves pass on unchanged: reports decide what to do with
 flagged rows.
 
 Each table is read once for its row rules.  Reference checks are left joins
-against the referenced table's distinct keys: the small room list is
+against the referenced table's keys: the small room list is
 broadcast after a size check, growing tables are shuffle joins.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.operators.calendar_jobs import parse_date_text
-from roomledger.operators.dimensions import join_dimension
+from roomledger.operators.dimensions import join_dimension, left_join_known
 
 RULES = (
     ("stay", "duplicate_row"),
@@ -44,16 +44,18 @@ def _extra_copies(df: DataFrame) -> DataFrame:
     return counted.select(*cols, F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy")).drop("_copy")
 
 
-def _known(df: DataFrame, reference: DataFrame, key: str, flag: str, small: bool = False) -> DataFrame:
+def _known(df: DataFrame, reference: DataFrame, key: str, flag: str, small: bool = False, unique: bool = True) -> DataFrame:
     """``df`` with ``flag`` true where ``key`` exists in ``reference``.
 
-    A left join against the reference's distinct keys keeps every row once;
-    the small room list is broadcast after a size check.
+    A left join against the reference's keys keeps every row once; keys that
+    are not unique there are made distinct first.  The small room list is
+    broadcast after a size check.
     """
-    keys = reference.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    keys = reference.select(key).where(F.col(key).isNotNull())
+    keys = (keys if unique else keys.distinct()).withColumn(flag, F.lit(True))
     if small:
         return join_dimension(df, keys, key, "left")
-    return df.join(keys, key, "left")
+    return left_join_known(df, keys, key)
 
 
 def _flag_rules(df: DataFrame, columns: list[str], checks: list[tuple[str, F.Column]]) -> DataFrame:
@@ -103,7 +105,7 @@ def violations(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         ],
     )
     booked_checked = _known(
-        _known(booked_room, room_info, "roominfo_id", "_has_room", True), stay, "checkin_room_id", "_has_stay"
+        _known(booked_room, room_info, "roominfo_id", "_has_room", True), stay, "checkin_room_id", "_has_stay", unique=False
     )
     booked_rows = _flag_rules(
         booked_checked,

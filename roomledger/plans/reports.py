@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.operators import bookings as bk
+from roomledger.operators import forecast as fc
 from roomledger.operators import guests as gu
 from roomledger.operators import rooms as rm
 from roomledger.operators import stays as st
-from roomledger.session import run_database, use_utc
+from roomledger.session import run_database, shared_dir, target_database, use_utc
 from roomledger.sources.operational import Sources
 from roomledger.sources.warehouse import attach_sources, materialize_report, qualified, warehouse_scan
 
@@ -105,6 +106,11 @@ def stay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stay_dedup(_src(spark, data_dir).stay)
 
 
+def double_booked_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _src(spark, data_dir)
+    return st.double_booked_rooms(t.stay, t.room_info)
+
+
 def open_stays(spark: SparkSession, data_dir: str, instant: str = AUDIT_INSTANT) -> DataFrame:
     t = _src(spark, data_dir)
     return st.open_stays(st.checkin_stays(t.check_in, t.stay), instant)
@@ -177,7 +183,12 @@ def repeat_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     return gu.repeat_guests(_guest_stays(_src(spark, data_dir)))
 
 
+def guest_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gu.guest_retention(_guest_stays(_src(spark, data_dir)))
+
+
 def guest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
     return gu.guest_clusters(_src(spark, data_dir).guest)
 
 
@@ -212,12 +223,26 @@ def fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.fee_quantiles(_src(spark, data_dir).check_in)
 
 
-def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _src(spark, data_dir)
+    return bk.booking_pace(t.booked_room, t.room_plan, t.room_info)
+
+
+def occupancy_forecast(spark: SparkSession, data_dir: str, as_of: str = "2018-06-01") -> DataFrame:
+    t = _src(spark, data_dir)
+    return fc.occupancy_forecast(t.check_in, t.stay, t.booked_room, t.room_plan, t.room_info, as_of)
+
+
+def cancellation_model(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Fit the cancellation model on resolved reservations and score the
-    open ones: ``bookedroom_id, booking_id, hotel_id, cancel_probability``."""
+    open ones: ``bookedroom_id, booking_id, hotel_id, cancel_probability``.
+
+    With ``as_of`` (a date like ``2018-12-01``) only reservations arriving on
+    that day or later are open; older ones without a stay were never used.
+    """
     t = _src(spark, data_dir)
     model, features = bk.cancellation_model(t.booked_room, t.booking, t.room_info)
-    return bk.score_open_reservations(model, features)
+    return bk.score_open_reservations(model, features, as_of)
 
 
 # -- rooms -----------------------------------------------------------------
@@ -259,17 +284,21 @@ def room_type_lookup(spark: SparkSession, data_dir: str, month: str = REPORT_MON
     return _typed_report(_src(spark, data_dir), month)
 
 
-def room_type_report(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
-    """Room-type roll-up, saved as its own ``room_type_report`` table."""
+def room_type_report(
+    spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, database: str | None = None
+) -> DataFrame:
+    """Room-type roll-up, saved as ``room_type_report`` of ``database`` unless it exists there."""
     use_utc(spark)
-    db = run_database(spark, "reports")
+    db = target_database(spark, "reports", database)
     report = rm.room_type_report(_typed_report(_src(spark, data_dir), month), month)
     return _saved(spark, report, db, "room_type_report")
 
 
-def hotel_report(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
-    """Hotel roll-up, saved as its own ``hotel_report`` table."""
+def hotel_report(
+    spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, database: str | None = None
+) -> DataFrame:
+    """Hotel roll-up, saved as ``hotel_report`` of ``database`` unless it exists there."""
     use_utc(spark)
-    db = run_database(spark, "reports")
+    db = target_database(spark, "reports", database)
     report = rm.hotel_report(_typed_report(_src(spark, data_dir), month), month)
     return _saved(spark, report, db, "hotel_report")

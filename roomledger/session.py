@@ -69,3 +69,11 @@ def run_database(spark: SparkSession, label: str) -> str:
     location = run_dir(spark, name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def target_database(spark: SparkSession, label: str, database: str | None = None) -> str:
+    """The named database, created if there is none yet, or else a new one for this run."""
+    if database is None:
+        return run_database(spark, label)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    return database

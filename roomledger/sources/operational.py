@@ -8,7 +8,6 @@ the reader applies the declared schema from :mod:`roomledger.sources.schemas`.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,11 @@ from pyspark.sql.types import StructType
 from roomledger.sources import schemas
 
 
+#: Session settings with this prefix are the properties of database connections.
+JDBC_SETTINGS = "spark.roomledger.jdbc."
+DEFAULT_SLICES = 8
+
+
 def table_path(data_dir: str, name: str, suffix: str = ".parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}{suffix}"
 
@@ -32,21 +36,35 @@ def read_table(
 
     Nothing is trimmed, cast or de-duplicated; a missing column is an
     error at read time rather than a NULL column.
+
+    ``data_dir`` may be a JDBC URL instead of a folder; the table is then read
+    from that database in slices, with the connection properties of the
+    session's ``spark.roomledger.jdbc.*`` settings.
     """
     declared = schema or schemas.ALL_SOURCES[name]
+    if data_dir.startswith("jdbc:"):
+        settings = {k.removeprefix(JDBC_SETTINGS): v for k, v in spark.conf.getAll.items() if k.startswith(JDBC_SETTINGS)}
+        return read_jdbc_table(spark, data_dir, name, settings, declared, int(settings.pop("slices", DEFAULT_SLICES)))
     df = spark.read.format(fmt).schema(declared).load(table_path(data_dir, name, f".{fmt}"))
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
 def read_jdbc_table(
-    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], schema: StructType
+    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], schema: StructType, num_slices: int = DEFAULT_SLICES
 ) -> DataFrame:
-    """Read a database table whole over JDBC, conformed to the declared schema."""
-    df = spark.read.jdbc(url, table, properties=dict(properties))
+    """Read a database table whole over JDBC, conformed to the declared schema.
+
+    The table is read in ``num_slices`` queries, each in its own task, split
+    evenly between the smallest and largest value of its first column.
+    """
+    key, options = schema.fields[0].name, dict(properties)
+    ends = spark.read.jdbc(url, f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) ends", properties=options).first()
+    low, high = (int(v or 0) for v in ends)
+    df = spark.read.jdbc(url, table, predicates=slice_predicates(key, low, high + 1, num_slices, quote=""), properties=options)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def slice_predicates(column: str, lower: int, upper: int, num_slices: int) -> list[str]:
+def slice_predicates(column: str, lower: int, upper: int, num_slices: int, quote: str = "`") -> list[str]:
     """WHERE clauses that split a table on a numeric column into slices.
 
     The bounds only set the stride: the first slice also takes every value
@@ -60,7 +78,7 @@ def slice_predicates(column: str, lower: int, upper: int, num_slices: int) -> li
         return ["1 = 1"]
     stride = (upper - lower) // n or 1
     cuts = [lower + stride * i for i in range(1, n)]
-    col = f"`{column}`"
+    col = f"{quote}{column}{quote}"
     preds = [f"{col} < {cuts[0]} OR {col} IS NULL"]
     preds += [f"{col} >= {a} AND {col} < {b}" for a, b in zip(cuts, cuts[1:])]
     preds.append(f"{col} >= {cuts[-1]}")
@@ -81,18 +99,16 @@ def partitioned_scan(
     """Read a large table in parallel slices split on a numeric column.
 
     For ``fmt="jdbc"`` (``source`` is the JDBC URL) each slice becomes one
-    database query running in its own task.  For file exports (``source``
-    is the folder) each slice is a filtered scan whose predicate reaches
-    the Parquet reader, so row groups outside the slice are skipped.  The
-    rows returned are the same multiset as a whole-table read.
+    database query running in its own task.  File exports (``source`` is the
+    folder) are read once, as Spark splits files by itself.  The rows returned
+    are the same multiset as a whole-table read.
     """
     schema = schemas.ALL_SOURCES[name]
-    preds = slice_predicates(column, lower, upper, num_slices)
     if fmt == "jdbc":
+        preds = slice_predicates(column, lower, upper, num_slices, quote="")
         df = spark.read.jdbc(source, name, predicates=preds, properties=dict(properties or {}))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    whole = read_table(spark, source, name, fmt=fmt, schema=schema)
-    return reduce(DataFrame.unionAll, [whole.where(p) for p in preds])
+    return read_table(spark, source, name, fmt=fmt, schema=schema)
 
 
 class Sources:

@@ -91,6 +91,12 @@ REVIEW_FEED = _schema(
     ("line", StringType()),
 )
 
+ROOM_PLAN = _schema(
+    ("bookedroom_id", LongType()),
+    ("planned_arrival", DateType()),
+    ("planned_nights", IntegerType()),
+)
+
 OPERATIONAL = {
     "room_info": ROOM_INFO,
     "guest": GUEST,
@@ -100,7 +106,7 @@ OPERATIONAL = {
     "stay": STAY,
 }
 
-ALL_SOURCES = {**OPERATIONAL, "review_feed": REVIEW_FEED}
+ALL_SOURCES = {**OPERATIONAL, "review_feed": REVIEW_FEED, "room_plan": ROOM_PLAN}
 
 # The month-partitioned history of booked rooms narrows money to double and
 # times to dates; the guest history keeps the register's columns.

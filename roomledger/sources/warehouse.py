@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ SNAPSHOT_ORDER = ("booked_room", "booking", "guest", "check_in", "stay", "room_i
 # Warehouse copies of the two largest tables share one bucketing on the key
 # every stay report joins them on, so those joins need no shuffle.
 CO_LOCATED = {"check_in": "check_in_id", "stay": "check_in_id"}
+BUCKET_ROWS = 2_000_000
 
 
 def qualified(database: str, table: str) -> str:
@@ -70,16 +72,22 @@ def snapshot_refresh(
     ``read_source(name)`` returns the source table (JDBC or files) with its
     declared schema.  Rerunning leaves the same contents, never doubled.
     ``check_in`` and ``stay`` are stored bucketed and sorted on
-    ``check_in_id`` with the same bucket count (default: the session's
-    shuffle partitions), so reports that join them read co-located buckets
-    instead of shuffling both tables.  Returns one row per table with the
-    row count the warehouse now holds.
+    ``check_in_id`` with the same bucket count, so reports that join them read
+    co-located buckets instead of shuffling both tables.  There is a bucket for
+    every :data:`BUCKET_ROWS` rows of the larger one unless ``num_buckets`` is
+    given, and a file for each bucket.  Returns one row per table with the row
+    count the warehouse now holds.
     """
-    buckets = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = tuple(tables)
+    bucketed = [read_source(name).count() for name in tables if name in CO_LOCATED]
+    buckets = num_buckets or max(1, ceil(max(bucketed, default=0) / BUCKET_ROWS))
     counts = []
     for name in tables:
-        target = qualified(database, name)
-        writer = read_source(name).write.mode("overwrite").format("parquet")
+        target, source = qualified(database, name), read_source(name)
+        if name in CO_LOCATED:
+            # dealt like the buckets, so each task writes whole ones
+            source = source.repartition(buckets, CO_LOCATED[name])
+        writer = source.write.mode("overwrite").format("parquet")
         if name in CO_LOCATED:
             writer = writer.bucketBy(buckets, CO_LOCATED[name]).sortBy(CO_LOCATED[name])
         writer.saveAsTable(target)
@@ -144,6 +152,21 @@ def monthly_load(
     return spark.table(target).where(F.col("month") == month)
 
 
+def replace_month(report: DataFrame, database: str, table: str, month: str) -> None:
+    """Save a month's report as partition ``month`` of a table, replacing what
+    the partition held; other months stay.  The table is created if absent."""
+    spark, target, month = report.sparkSession, qualified(database, table), _check_month(month)
+    report = report.drop("month")
+    columns = schemas.ddl(report.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({columns}, `month` STRING) USING parquet PARTITIONED BY (`month`)")
+    view = f"report_{uuid.uuid4().hex}"
+    report.createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION (`month` = '{month}') SELECT * FROM `{view}`")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def materialize_report(report: DataFrame, table: str, mode: str = "ignore") -> None:
     """Save a report as a catalog table.
 

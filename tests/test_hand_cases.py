@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomledger.operators import calendar_jobs as cj
-from roomledger.operators import guests, reviews, rooms, stays
+from roomledger.operators import dimensions
+from roomledger.operators import bookings, guests, reviews, rooms, stays
 from roomledger.sources import schemas
 
 UTC = dt.timezone.utc
@@ -230,3 +231,71 @@ def test_week_calendar(spark):
     rows = {(r.year, r.week): r for r in cj.week_calendar(df, "t").collect()}
     assert rows[(2009, 1)].week_start == dt.date(2009, 1, 5) and rows[(2009, 1)].week_end == dt.date(2009, 1, 11)
     assert rows[(2008, 1)].weeks_in_year == 52 and len(rows) == 52 + 52
+
+
+def test_ranking_shares_ties_and_puts_unknown_fees_last(spark):
+    rows = [(1, 7, Decimal("5.00"), 1), (1, 7, Decimal("5.00"), 2), (2, 8, Decimal("10.00"), 3), (3, 9, None, 1), (4, 9, None, 1), (5, 9, Decimal("1.00"), 1), (5, 9, None, 1)]
+    occupancy = frame(spark, "hotel_id int, roominfo_id long, sum_money decimal(22,2), sum_live_days long", rows)
+    got = {r.hotel_id: (r.revenue_rank, r.sum_money, r.rooms) for r in stays.hotel_revenue_ranking(occupancy).collect()}
+    assert got == {
+        1: (1, Decimal("10.00"), 1),
+        2: (1, Decimal("10.00"), 1),
+        5: (3, Decimal("1.00"), 1),
+        3: (4, None, 1),
+        4: (4, None, 1),
+    }
+
+
+def test_conversion_counts_a_reservation_once_and_keeps_those_without_a_stay(spark):
+    def booked(i, valid, room, stay_id):
+        return (i, None, None, ts("2017-03-31 23:30"), valid, None, None, 1, room, None, None, stay_id)
+
+    rooms_booked = frame(spark, schemas.BOOKED_ROOM, [booked(1, 1, 7, 50), booked(2, 0, 7, None), booked(3, 1, 7, 99), booked(4, 1, None, None)])
+    stay = frame(spark, schemas.STAY, [(50, 1, 7, None, None, None)] * 3)
+    got = {tuple(r) for r in bookings.booking_conversion(rooms_booked, stay, frame(spark, schemas.ROOM_INFO, [(7, 1, 4, "701")])).collect()}
+    assert got == {(4, "201703", 3, 1, 1, 1 / 3), (None, "201703", 1, 0, 0, 0.0)}
+
+
+def test_night_audit_ignores_same_day_and_reversed_stays(spark):
+    times = [("2017-03-01 23:00", "2017-03-03 01:00"), ("2017-03-02 01:00", "2017-03-02 23:00"), ("2017-03-05 01:00", "2017-03-02 23:00"), ("2017-03-02 01:00", None)]
+    stay = frame(spark, schemas.STAY, [(i, 1, 7, ts(a), ts(b), None) for i, (a, b) in enumerate([*times, times[0]])])
+    check_in = frame(spark, schemas.CHECK_IN, [(1, None, 4, None)])
+    got = {tuple(r) for r in stays.in_house_daily(stays.checkin_stays(check_in, stay)).collect()}
+    assert got == {(4, dt.date(2017, 3, d), 1, 2) for d in (1, 2)}
+
+
+def test_rows_without_a_key_skip_the_join(spark):
+    rows_booked = spark.createDataFrame([(i, None if i % 5 else i) for i in range(1000)], "id long, k long")
+    keys = spark.range(0, 1000, 10).selectExpr("id AS k", "true AS found")
+    with_all = dimensions.left_join_known(rows_booked, keys, "k")
+    assert with_all.count() == 1000 and with_all.where("found").count() == 100
+    shuffled = dimensions.left_join_known(rows_booked, keys.hint("merge"), "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnotnull" in shuffled.split("Join")[1]
+
+
+def test_only_later_arrivals_are_open(spark):
+    features = frame(spark, "arrive_ts timestamp, label double", [(ts("2018-12-01 00:00"), None), (ts("2016-01-05 00:00"), None), (None, None), (ts("2018-12-09 00:00"), 1.0)])
+    assert bookings.open_reservations(features).count() == 3
+    assert bookings.open_reservations(features, "2018-12-01").count() == 2
+
+
+def test_double_bookings_merge_into_periods(spark):
+    hour = lambda h: ts("2017-03-01 00:00") + dt.timedelta(hours=h) if h is not None else None
+    held = {
+        7: [(1, 0, 10), (2, 8, 20), (3, 20, 30)],
+        8: [(1, 0, 10), (1, 0, 10), (1, 5, 12)],  # one check-in, however often
+        9: [(1, 0, 10), (2, 5, 15), (3, 10, 20), (4, 12, 13), (5, 30, 30), (6, 40, 35), (7, 50, None), (8, 60, 70), (9, 61, 62)],
+    }
+    rows = [(i, c, room, hour(a), hour(b), None) for room, all_held in held.items() for i, (c, a, b) in enumerate(all_held)]
+    got = stays.double_booked_rooms(frame(spark, schemas.STAY, rows), frame(spark, schemas.ROOM_INFO, [(7, 1, 4, "701")])).collect()
+    start = hour(0).replace(tzinfo=None)
+    hours = {(r.roominfo_id, r.hotel_id, (r.conflict_start - start).total_seconds() / 3600, (r.conflict_end - start).total_seconds() / 3600, r.check_ins, r.most_at_once) for r in got}
+    assert hours == {(7, 4, 8, 10, 2, 2), (9, None, 5, 15, 4, 3), (9, None, 61, 62, 2, 2)}
+
+
+def test_complaint_terms_compare_bad_and_good_reviews(spark):
+    said = [(1, 1, "Dirty, DIRTY bed"), (2, 2, "\uff24irty\uff01 quiet"), (3, 5, "quiet bed"), (4, 5, "quiet"), (5, 1, "")]
+    rows = [(i % 2, i, 4, score, text) for i, score, text in said] + [(1, 1, 4, 1, "Dirty, DIRTY bed")]
+    feed = frame(spark, "feed_partition int, feed_offset long, hotel_id int, sum_score int, comment string", rows)
+    got = {r.term: (r.bad_reviews, r.good_reviews, round(r.bad_share, 3), r.good_share) for r in reviews.complaint_terms(feed).collect()}
+    assert got == {"dirty": (2, 0, 0.667, 0.0)}

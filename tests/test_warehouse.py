@@ -1,12 +1,16 @@
 """Warehouse loads, snapshots, scans and exports: read-back and rerun checks."""
 
 import datetime as dt
+import uuid
 from decimal import Decimal
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from roomledger.operators import validation
+from roomledger.plans import reports
 from roomledger.plans import warehouse as jobs
 from roomledger.session import run_database
 from roomledger.sources import schemas
@@ -141,3 +145,62 @@ def test_reports_read_the_same_from_a_snapshot_warehouse(spark):
     assert same_rows(reports.monthly_occupancy(spark, folder, database=db), reports.monthly_occupancy(spark, folder))
     from_snapshot = reports.guest_summary(spark, folder, database=db).collect()
     assert from_snapshot == reports.guest_summary(spark, folder).collect()
+
+
+def test_loads_into_a_named_database_last(spark):
+    folder, db = data_dir("odd"), f"lasting_{uuid.uuid4().hex[:8]}"
+    rows = read_table(spark, folder, "booked_room").count()
+    for runs in (1, 2):
+        assert jobs.monthly_booked_room_load(spark, folder, "201703", database=db).count() == runs * rows
+    assert jobs.monthly_load_overwrite(spark, folder, "201704", database=db).count() == rows
+    assert jobs.monthly_booked_room_load(spark, folder, "201705", database=db).count() == rows
+    assert spark.table(f"{db}.booked_room_history").count() == 4 * rows
+    first, second = (jobs.snapshot_refresh(spark, folder, database=db).collect() for _ in range(2))
+    assert first == second
+
+
+def test_saved_reports_keep_their_first_rows(spark):
+    folder, db = data_dir("sf0.001"), f"reports_{uuid.uuid4().hex[:8]}"
+    for job in (reports.room_type_report, reports.hotel_report):
+        first = job(spark, folder, "201703", database=db).collect()
+        assert sorted(job(spark, folder, "201801", database=db).collect(), key=str) == sorted(first, key=str)
+
+
+def test_a_snapshot_has_one_file_per_bucket(spark, monkeypatch):
+    folder, db = data_dir("sf0.01"), run_database(spark, "test_buckets")
+    monkeypatch.setattr(wh, "BUCKET_ROWS", 1000)
+    most = max(read_table(spark, folder, n).count() for n in wh.CO_LOCATED)
+    wh.snapshot_refresh(spark, lambda n: read_table(spark, folder, n), db, tables=tuple(wh.CO_LOCATED))
+    for name in wh.CO_LOCATED:
+        files = spark.table(f"{db}.{name}").inputFiles()
+        assert len(files) == -(-most // 1000) > 2
+
+
+def test_database_source_is_read_in_slices(spark, monkeypatch):
+    folder, asked = data_dir("odd"), []
+
+    def jdbc(self, url, table, predicates=None, properties=None):
+        """Answers from exported files what a database would."""
+        asked.append((url, predicates, properties))
+        if predicates is None:
+            rows = read_table(spark, folder, table.split(" FROM ")[1].split(")")[0])
+            return rows.agg(F.min(rows.columns[0]).alias("low"), F.max(rows.columns[0]).alias("high"))
+        return reduce(DataFrame.unionAll, [read_table(spark, folder, table).where(p) for p in predicates])
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    spark.conf.set("spark.roomledger.jdbc.user", "reader")
+    spark.conf.set("spark.roomledger.jdbc.slices", "5")
+    assert same_rows(jobs.ops_table_scan(spark, "jdbc:test", "stay"), read_table(spark, folder, "stay"))
+    url, predicates, properties = asked[-1]
+    assert url == "jdbc:test" and len(predicates) == 5 and properties == {"user": "reader"}
+
+
+def test_month_end_close_repeats_without_change(spark):
+    folder, db = data_dir("sf0.001"), f"close_{uuid.uuid4().hex[:8]}"
+    once = {(r.table_name, r.month): r.row_count for r in jobs.month_end_close(spark, folder, ("201703", "201704"), db).collect()}
+    again = {(r.table_name, r.month): r.row_count for r in jobs.month_end_close(spark, folder, ("201704",), db).collect()}
+    assert len(once) == 20 and len(again) == 14 and again.items() <= once.items()
+    assert once["guest_history", "201703"] == once["guest", None] == read_table(spark, folder, "guest").count()
+    assert once["monthly_occupancy", "201703"] == reports.monthly_occupancy(spark, folder, "201703").count()
+    assert once["hotel_report", "201704"] == reports.hotel_report(spark, folder, "201704").count()
+    assert spark.table(f"{db}.guest_history").count() == 2 * once["guest", None]
