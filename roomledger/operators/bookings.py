@@ -301,10 +301,10 @@ WITH n AS (
          unnest(generate_series(p.planned_arrival, p.planned_arrival + p.planned_nights - 1, INTERVAL 1 DAY)) AS night
   FROM booked_room b JOIN room_plan p ON b.bookedroom_id = p.bookedroom_id
   LEFT JOIN room_info ri ON b.roominfo_id = ri.roominfo_id
-), s AS (SELECT n.*, l.lead_days, timezone('UTC', night - to_days(l.lead_days)) AS at
+), s AS (SELECT n.*, l.lead_days, timezone('UTC', night - to_days(l.lead_days)) AS seen_at
          FROM n, (VALUES (0), (7), (14), (28), (56)) l(lead_days)
          WHERE night BETWEEN TIMESTAMP '2016-01-01' AND TIMESTAMP '2018-12-31')
 SELECT hotel_id, CAST(night AS DATE) AS night, CAST(lead_days AS INTEGER) AS lead_days, COUNT(*) AS rooms_on_books
-FROM s WHERE booktime < at AND (bookvalid_flag IS NULL OR bookvalid_flag <> 0 OR disable_time >= at)
+FROM s WHERE booktime < seen_at AND (bookvalid_flag IS NULL OR bookvalid_flag <> 0 OR disable_time >= seen_at)
 GROUP BY hotel_id, night, lead_days
 """
