@@ -5,10 +5,10 @@ consistent weighted sampling draws samples that agree between two documents as
 often as they are similar; bands of samples bring likely pairs together, and
 each pair is then verified on all its shingles.
 
-Large groups never become pairs of all their members.  In each band bucket a few
-members are compared with the rest; whatever they join is one class, and only
-buckets whose members are still in different classes go on.  Every member is
-compared in the end, unless it has joined the others before.
+Large groups never become rows of pairs.  In each band bucket the most central
+text is compared with all others, and what it matches is one class.  Where
+texts are left in different classes, the bucket is compared in blocks, inside
+the tasks, so no link between different texts is missed.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ BANDS, BAND_SAMPLES = 16, 4
 DAMPING = 0.05
 #: Document frequencies are counted in so many slots, which shingles share by hash.
 SLOTS = 1 << 18
+#: Texts of a bucket that are compared with as many others in one task.
+BLOCK_TEXTS = 256
 #: A list of texts up to this long is broadcast; a longer one is joined.
 BROADCAST_TEXTS = 1_000_000
 _WORD = r"[^\x20\x09-\x0D]"
@@ -168,14 +170,46 @@ def _similar(pairs: DataFrame, profiles: DataFrame, least: float) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_shingles", "b_shingles").mapInArrow(verify, "a string, b string")
 
 
+def _similar_in_blocks(members: DataFrame, banded: DataFrame, profiles: DataFrame, least: float) -> DataFrame:
+    """All similar pairs ``a``, ``b`` of different labels that share a bucket.
+
+    The texts of a bucket are cut into blocks, and each two blocks are compared
+    by a task of their own.  So the pairs themselves never become rows, and a
+    task holds two blocks however large the bucket is.  A pair that shares
+    several buckets is compared in the first of them.
+    """
+    own = members.withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    spread = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = spread.select("bucket", "key", "label", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        label, block = (table.column(c).to_pandas().to_numpy() for c in ("label", "own"))
+        keys, here = table.column("key").to_pylist(), table.column("bucket")[0].as_py()
+        buckets = np.array(table.column("buckets").to_pylist(), dtype=np.int64)
+        sets = [np.frombuffer(x.as_buffer(), _SHINGLE) for x in table.column("shingles")]
+        weight = np.array([x["weight"].sum(dtype=np.float64) for x in sets])
+        two, found = len(set(block)) > 1, []
+        for i in range(len(keys) - 1):
+            same = buckets[i + 1 :] == buckets[i]
+            mine = buckets[i][same.argmax(axis=1)] == here
+            close = np.minimum(weight[i + 1 :], weight[i]) >= least * np.maximum(weight[i + 1 :], weight[i])
+            for j in np.flatnonzero(mine & close & ((block[i + 1 :] != block[i]) | (not two))) + i + 1:
+                if label[i] != label[j] and weighted_jaccard(sets[i], sets[j]) >= least:
+                    found.append((keys[i], keys[j]))
+                    label[label == label[j]] = label[i]
+        return pa.table([pa.array([f[k] for f in found], pa.string()) for k in (0, 1)], names=["a", "b"])
+
+    return cells.join(banded, "key").join(profiles, "key").groupBy("bucket", "x", "y").applyInArrow(compare, "a string, b string")
+
+
 def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Give linked classes one label, the smallest; ``labels`` has ``key`` and ``label``."""
     of = lambda name: labels.select(F.col("key").alias(name), F.col("label").alias(f"{name}_label"))
-    ends = links.join(of("a"), "a").join(of("b"), "b")
-    edges = ends.select(F.col("a_label").alias("x"), F.col("b_label").alias("y")).where("x != y").distinct()
-    edges = edges.union(edges.select("y", "x")).checkpoint()
-    roots = edges.select(F.col("x").alias("label")).distinct().withColumn("root", F.col("label")).checkpoint()
-    changed = not edges.isEmpty()
+    ends = links.join(of("a"), "a").join(of("b"), "b").select(F.array("a_label", "b_label").alias("ends"))
+    both = ends.select(F.explode(F.array("ends", F.reverse("ends"))).alias("ends"))
+    edges = both.select(F.col("ends")[0].alias("x"), F.col("ends")[1].alias("y")).distinct().checkpoint()
+    roots = edges.groupBy(F.col("x").alias("label")).agg(F.least("x", F.min("y")).alias("root")).checkpoint()
+    changed = True
     while changed:
         near = edges.join(roots.withColumnRenamed("label", "y"), "y").groupBy(F.col("x").alias("label")).agg(F.min("root").alias("near"))
         step = roots.join(near, "label").select("label", F.col("root").alias("before"), F.least("root", "near").alias("root"))
@@ -194,31 +228,23 @@ def text_classes(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     one class have the same label.
     """
     idf = rarity(texts)
-    banded = _bands(texts, idf).dropDuplicates(["key"]).select("key", F.explode("buckets").alias("bucket")).checkpoint()
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = banded.join(sizes, "bucket")
+    banded = _bands(texts, idf).dropDuplicates(["key"]).checkpoint()
+    placed = banded.select("key", F.explode("buckets").alias("bucket"))
+    members = placed.join(placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
     # a text that meets many others is likely what they were copied from, so it is compared first
     central = members.groupBy("key").agg(F.sum("size").alias("met"))
     members = members.join(central, "key").select("bucket", "key", "met").checkpoint()
-    labels = members.select("key").distinct().withColumn("label", F.col("key")).checkpoint()
-    chosen = labels.select("key")
+    chosen = members.select("key").distinct().checkpoint()
     profiles = _profiles(texts.join(F.broadcast(chosen) if chosen.count() <= BROADCAST_TEXTS else chosen, "key", "left_semi").dropDuplicates(["key"]), idf).persist()
-    width = 1
-    while True:
-        placed = members.join(labels, "key")
-        apart = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
-        members = placed.join(apart, "bucket", "left_semi").checkpoint()
-        if members.isEmpty():
-            break
-        by = lambda i: F.struct("met", "key") if i == 0 else F.struct(F.xxhash64("key", F.lit(i)), F.col("key"))
-        picked = members.groupBy("bucket").agg(F.array_distinct(F.array(*(F.max(by(i))["key"] for i in range(width)))).alias("a"))
-        first = picked.select("bucket", F.explode("a").alias("a")).checkpoint()
-        known = labels.select(F.col("key").alias("a"), F.col("label").alias("a_label"))
-        pairs = members.join(first.join(known, "a"), "bucket").where("label != a_label").select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
-        labels = _joined(labels, _similar(pairs, profiles, similarity).checkpoint())
-        done = first.withColumnRenamed("a", "key")
-        members = members.drop("label").join(done, ["bucket", "key"], "left_anti")
-        width = min(2 * width, 32)
+
+    first = members.groupBy("bucket").agg(F.max(F.struct("met", "key")).alias("central")).select("bucket", F.col("central.key").alias("a"))
+    pairs = members.join(first, "bucket").where("key != a").select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
+    labels = _joined(chosen.withColumn("label", F.col("key")), _similar(pairs, profiles, similarity))
+
+    known = members.drop("met").join(labels, "key")
+    apart = known.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low != high")
+    rest = known.join(apart.select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")), "bucket")
+    labels = _joined(labels, _similar_in_blocks(rest, banded, profiles, similarity))
     profiles.unpersist()
     return labels
 
