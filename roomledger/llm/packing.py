@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from math import ceil
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ END_ID = 2
 #: Documents are dealt by hash into groups of about this many, and each group fills its own sequences.
 GROUP_DOCS = 10_000
 #: A worker forgets the ids of words it has seen once it holds so many.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_200_000
 _NO_GAP = np.iinfo(np.int64).max
 
 # The white space of Unicode, at which the byte-level tokenizer always splits.
@@ -60,8 +62,12 @@ class Encoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
             new = list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        stems = [w.rstrip(punctuation) for w in new]
+        # after a letter or digit, punctuation is a token of its own
+        cuts = [len(s) if s and s[-1].isalnum() else len(w) for s, w in zip(stems, new)]
+        parts = list({p for w, n in zip(new, cuts) for p in (w[:n], w[n:])})
+        ids = {p: array("I", f.ids).tobytes() for p, f in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))}
+        self.known.update((w, ids[w[:n]] + ids[w[n:]]) for w, n in zip(new, cuts))
         return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
 
 
