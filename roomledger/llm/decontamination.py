@@ -1,9 +1,11 @@
 """Benchmark decontamination: find test items inside training documents.
 
-Word n-grams of the test items that are rare in the corpus are the seeds.  A
-document that holds a seed is aligned with its item around that place
-(Smith-Waterman over words), so copies are found although words were edited,
-added or left out.  Case and punctuation make no difference.
+Every word n-gram of the test items is a seed.  A document that holds a seed is
+aligned with its item around that place (Smith-Waterman over words), so copies
+are found although words were edited, added or left out.  Common n-grams count
+too, as an edited copy may have no others left; places with too few of the
+item's words to be a copy are not aligned.  Case and punctuation make no
+difference.
 
 The documents are never shuffled.  Test items are broadcast in blocks of a
 fixed number.
@@ -25,8 +27,6 @@ from pyspark.sql import functions as F
 from roomledger.llm.words import ngrams, slices, split_words
 
 SEED_WORDS = 4
-#: The rarest seeds of each item that start an alignment, as a share of all its n-grams.
-SEED_SHARE = 0.5
 #: Items with fewer words are too short to tell a copy from chance.
 MIN_ITEM_WORDS = 8
 #: Share of the best possible alignment score from which a passage counts as a copy.
@@ -70,9 +70,6 @@ class Items:
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         return np.repeat(some, count), entry
 
-    def only(self, chosen: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.keys[chosen], self.item[chosen], self.at[chosen])
-
 
 def read_items(rows: list) -> Items:
     """Index items given as ``(item_id, text)``; those under :data:`MIN_ITEM_WORDS` are left out."""
@@ -94,29 +91,6 @@ def _document_words(texts: pa.Array) -> tuple:
     return hashes, words.bounds, *ngrams(hashes, words.bounds, SEED_WORDS)
 
 
-def rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Keep each item's n-grams that occur least often in the whole corpus."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(len(shared.value.keys), dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                _, entries = shared.value.hits(_document_words(part.column("text"))[2])
-                found += np.bincount(entries, minlength=len(found))
-        entry = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(entry), pa.array(found[entry])], names=["entry", "n"])
-
-    counts = np.zeros(len(items.keys), dtype=np.int64)
-    # one number for each n-gram of the items
-    for r in docs.select("text").mapInArrow(count, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n")).collect():
-        counts[r["entry"]] = r["n"]
-    order = np.lexsort([items.at, counts, items.item])
-    size = np.bincount(items.item, minlength=len(items.ids))
-    place = np.arange(len(order)) - (np.cumsum(size) - size)[items.item[order]]
-    return items.only(np.sort(order[place < np.ceil(size * SEED_SHARE)[items.item[order]]]))
-
-
 def _copies(items: Items, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
     """Text, item, score and word range of each passage that is a copy."""
     hashes, bounds, grams, at = _document_words(texts)
@@ -134,9 +108,11 @@ def _copies(items: Items, texts: pa.Array) -> Iterator[tuple[int, int, float, in
     for (t, i), places in ranges.items():
         words = items.words[i]
         for first, last in places:
-            passage = hashes[first:last]
+            passage, least = hashes[first:last], MIN_SCORE * MATCH * len(words)
+            if MATCH * np.isin(passage, words).sum() < least:
+                continue  # no alignment can score more than its equal words
             score, end = align(words, passage)
-            if score >= MIN_SCORE * MATCH * len(words):
+            if score >= least:
                 begin = end - align(words[::-1], passage[:end][::-1])[1]
                 yield t, i, score / (MATCH * len(words)), first + begin - int(bounds[t]), first + end - int(bounds[t])
 
@@ -159,7 +135,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     doc_kind, item_kind = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType
 
     def search(items: Items) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(rare_seeds(docs, items))
+        shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -180,7 +156,7 @@ def without_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that copy no test item, with all their columns."""
 
     def clean(docs: DataFrame, items: Items) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(rare_seeds(docs, items))
+        shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

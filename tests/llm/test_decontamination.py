@@ -48,3 +48,18 @@ def test_finds_copies_and_leaves_clean_documents(spark):
     assert clean.columns == frame.columns
     assert sorted(r.doc_id for r in clean.collect()) == sorted({*range(300), 1000, 1001} - planted.keys())
     assert d.find_copies(frame, benchmark.limit(0)).count() == 0 == d.find_copies(frame.limit(0), benchmark).count()
+
+
+def test_finds_copies_with_a_fifth_of_their_words_replaced(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(3000)]
+    items = [(i, [rng.choice(words) for _ in range(40)]) for i in range(60)]
+    # made-up edits; every item also has three whole copies, so what an edited copy keeps is not rare
+    edited = {i: [rng.choice(words) if rng.random() < 0.2 else w for w in item] for i, item in items}
+    number = lambda text: np.array([int(w[1:]) for w in text])
+    expected = {i for i, item in items if d.align(number(item), number(edited[i]))[0] >= d.MIN_SCORE * d.MATCH * len(item)}
+    docs = [*edited.items(), *((1000 * k + i, item) for i, item in items for k in (1, 2, 3))]
+    frame, benchmark = (spark.createDataFrame([(i, " ".join(t)) for i, t in rows], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id")))
+    got = d.find_copies(frame, benchmark).collect()
+    assert len(expected) > 40 and {r.doc_id for r in got if r.doc_id < 1000} == expected
+    assert all(r.item_id == r.doc_id % 1000 for r in got)
