@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.words import ngrams, slices, split_words
+from roomledger.llm.words import Words, ngrams, slices, split_words
 
 SEED_WORDS = 4
 #: Items with fewer words are too short to tell a copy from chance.
@@ -71,9 +71,15 @@ class Items:
         return np.repeat(some, count), entry
 
 
+def folded_words(texts: pa.Array) -> Words:
+    """Words without case, in any script; bytes that are not UTF-8 stay as they are."""
+    fold = lambda raw: raw.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+    return split_words(pa.array([fold(raw or b"") for raw in texts.cast(pa.binary()).to_pylist()], pa.binary()), alphanumeric=True)
+
+
 def read_items(rows: list) -> Items:
     """Index items given as ``(item_id, text)``; those under :data:`MIN_ITEM_WORDS` are left out."""
-    words = split_words(pa.array([r[1] for r in rows], pa.string()), lower=True, alphanumeric=True)
+    words = folded_words(pa.array([r[1] for r in rows], pa.string()))
     hashes = words.hashes()
     each = [hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
     full = [i for i, w in enumerate(each) if len(w) >= MIN_ITEM_WORDS]
@@ -86,7 +92,7 @@ def read_items(rows: list) -> Items:
 
 
 def _document_words(texts: pa.Array) -> tuple:
-    words = split_words(texts, lower=True, alphanumeric=True)
+    words = folded_words(texts)
     hashes = words.hashes()
     return hashes, words.bounds, *ngrams(hashes, words.bounds, SEED_WORDS)
 

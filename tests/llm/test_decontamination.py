@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from roomledger.llm import decontamination as d
 
@@ -63,3 +64,13 @@ def test_finds_copies_with_a_fifth_of_their_words_replaced(spark):
     got = d.find_copies(frame, benchmark).collect()
     assert len(expected) > 40 and {r.doc_id for r in got if r.doc_id < 1000} == expected
     assert all(r.item_id == r.doc_id % 1000 for r in got)
+
+
+def test_case_makes_no_difference_in_any_script():
+    text = "Über die Straße führt später ein schöner Weg, où l'été s'achève; Ёлка стоит у моря ὁ λόγος"
+    plain, capitals, spaced = d.folded_words(pa.array([text, text.upper(), None])), d.folded_words(pa.array([text.upper()])), d.folded_words(pa.array([b"\xff\xc9 A"]))
+    count = plain.counts[0]
+    assert plain.counts.tolist() == [count, count, 0] and spaced.counts.tolist() == [2]
+    assert plain.hashes()[:count].tolist() == plain.hashes()[count:].tolist() == capitals.hashes().tolist()
+    items = d.read_items([(7, text)])
+    assert [c[:3] for c in d._copies(items, pa.array(["", text.upper()]))] == [(1, 0, 1.0)]
