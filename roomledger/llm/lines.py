@@ -6,11 +6,15 @@ so on.  Suffixes that are alone at some length have their final place and drop
 out, so each step handles only lines that still repeat.  Once the sorted prefix
 is as long as the shortest run of interest, neighbours of equal rank are the
 suffixes whose common prefix is at least that long.  The earliest of them keeps
-its lines, and the others are copies.
+its lines, and the others are copies.  Shorter runs are compared in the same way
+at their own lengths, but count only if they hold many words, so short common
+lines stay.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +24,10 @@ from roomledger.session import shared_dir
 
 #: A run of at least so many lines counts as repeated text.
 MIN_LINES = 3
+#: A shorter run counts too if it holds at least so many words.
+MIN_WORDS = 50
 _BLANK = r"^[\x20\x09-\x0D]*$"
+_WORD = r"[^\x20\x09-\x0D]+"
 #: A document is known by its id and text, so repeated rows are one document.
 _DOCUMENT = ("doc_id", "version")
 
@@ -35,32 +42,36 @@ def ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     return suffixes.join(order, keys).drop(*keys).checkpoint()
 
 
-def repeated_suffixes(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """The suffixes that share their first ``min_lines`` lines with another one.
+def repeated_suffixes(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """The suffixes that share their first ``length`` lines with another one.
 
-    Returns ``doc_id``, ``version`` (hash of the text), ``at`` (the suffix's
-    first line, counting lines with a word) and ``rank`` (equal for equal
-    beginnings, in sorted order).
+    ``length`` is ``min_lines``, or less where the lines hold ``min_words``
+    words.  Returns also ``doc_id``, ``version`` (hash of the text), ``at`` (the
+    suffix's first line, counting lines with a word) and ``rank`` (equal for
+    equal beginnings of one length, in sorted order).
     """
     shared_dir(docs.sparkSession)
     lines = F.filter(F.split("text", "\n"), lambda x: ~x.rlike(_BLANK))
+    held = lambda at, n: F.aggregate(F.slice("words", at + 1, F.lit(n)), F.lit(0), lambda a, b: a + b)
+    enough = lambda at: F.coalesce(*(F.when(held(at, n) >= min_words, n) for n in range(1, min_lines)), F.lit(min_lines))
     suffixes = (
         docs.where("text is not null")
-        .select("doc_id", F.xxhash64("text").alias("version"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"))
+        .select("doc_id", F.xxhash64("text").alias("version"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"), F.transform(lines, lambda x: F.regexp_count(x, F.lit(_WORD))).alias("words"))
         .dropDuplicates(list(_DOCUMENT))
-        .select(*_DOCUMENT, F.posexplode("lines").alias("at", "line"))
+        .select(*_DOCUMENT, F.posexplode(F.transform("lines", lambda x, at: F.struct(x.alias("line"), enough(at).alias("enough")))).alias("at", "_line"))
+        .select(*_DOCUMENT, "at", "_line.*")
     )
-    suffixes, length = ranked(suffixes, ["line"]), 1
-    while length < min_lines:
-        ahead = min(length, min_lines - length)
-        there = Window.partitionBy(*_DOCUMENT).orderBy("at").rangeBetween(ahead, ahead)
-        pairs = suffixes.withColumn("next", F.max("rank").over(there)).where("next is not null").withColumnRenamed("rank", "first")
-        suffixes, length = ranked(pairs, ["first", "next"]), length + ahead
-    return suffixes
+    levels = {1: ranked(suffixes, ["line"])}
+    for length in range(2, min_lines + 1):
+        half = 1 << (length - 1).bit_length() - 1  # two prefixes of this length, overlapping if need be, make one
+        there = Window.partitionBy(*_DOCUMENT).orderBy("at").rangeBetween(length - half, length - half)
+        pairs = levels[half].withColumn("next", F.max("rank").over(there)).where("next is not null").withColumnRenamed("rank", "first")
+        levels[length] = ranked(pairs, ["first", "next"])
+    return reduce(DataFrame.unionByName, (level.where(F.col("enough") <= n).withColumn("length", F.lit(n)) for n, level in levels.items())).drop("enough")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` without later copies of runs of ``min_lines`` or more lines.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without later copies of runs of ``min_lines`` lines or ``min_words`` words, or more.
 
     Adds ``n_removed``, the number of lines taken out.  Earlier means a
     smaller ``doc_id`` (a null one comes last), or an earlier line of the same
@@ -68,32 +79,33 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     stay.  Null and empty texts are returned as they are, repeated rows alike.
     An ``n_removed`` that ``docs`` has already is replaced.
     """
-    suffixes = repeated_suffixes(docs, min_lines)
+    suffixes = repeated_suffixes(docs, min_lines, min_words)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version", "at")
-    first = suffixes.groupBy("rank").agg(F.min(place).alias("kept"))
-    copies = suffixes.join(first, "rank").where(place != F.col("kept"))
-    starts = copies.groupBy(*_DOCUMENT).agg(F.collect_list("at").alias("starts")).select(F.col("doc_id").alias("copy_id"), F.col("version").alias("copy_version"), "starts")
+    first = suffixes.groupBy("length", "rank").agg(F.min(place).alias("kept"))
+    copies = suffixes.join(first, ["length", "rank"]).where(place != F.col("kept"))
+    run = F.sequence("at", F.col("at") + F.col("length") - 1)
+    repeats = copies.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list(run)).alias("repeats")).select(F.col("doc_id").alias("copy_id"), F.col("version").alias("copy_version"), "repeats")
 
     @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.LongType())]))
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, begins in zip(texts, starts):
+        for text, places in zip(texts, repeats):
             if text is None:
                 rows.append((None, 0))
                 continue
             lines = text.split("\n")
             solid = [i for i, line in enumerate(lines) if line.strip(" \t\n\x0b\x0c\r")]
-            gone = {solid[i] for b in begins for i in range(b, b + min_lines)}
+            gone = {solid[i] for i in places}
             rows.append(("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     columns = [c for c in docs.columns if c != "n_removed"]
     joined = docs.select(*columns, F.struct("doc_id", F.xxhash64("text").alias("version")).alias("_key")).join(
-        starts, F.col("_key.doc_id").eqNullSafe(F.col("copy_id")) & (F.col("_key.version") == F.col("copy_version")), "left"
+        repeats, F.col("_key.doc_id").eqNullSafe(F.col("copy_id")) & (F.col("_key.version") == F.col("copy_version")), "left"
     )
     # only texts with copies go to Python
-    shorter = joined.withColumn("_cut", cut(F.when(F.col("starts").isNotNull(), F.col("text")), "starts"))
-    text = F.when(F.col("starts").isNull(), F.col("text")).otherwise(F.col("_cut.text")).alias("text")
+    shorter = joined.withColumn("_cut", cut(F.when(F.col("repeats").isNotNull(), F.col("text")), "repeats"))
+    text = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.col("_cut.text")).alias("text")
     return shorter.select(*(text if c == "text" else F.col(f"`{c}`") for c in columns), F.coalesce("_cut.removed", F.lit(0)).alias("n_removed"))
 
 

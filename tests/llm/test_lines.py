@@ -34,6 +34,29 @@ def test_equals_comparison_of_all_runs(spark):
     assert lines.remove_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_short_runs_of_many_words_are_copies_too(spark):
+    rng = random.Random(9)
+    pool = ["a", "b b", "c c c", "d d d d", "e e e e e e e", "", "f f\tf  f f f f f "]
+    docs = [(i, "\n".join(rng.choice([*pool, f"own {i} {rng.random()}"]) for _ in range(rng.randrange(7)))) for i in range(80)]
+    docs += [(500, "g " * 60 + "\nh"), (501, "i\n" + "g " * 60), (502, "g " * 60 + "\nh"), (503, "short\nline"), (504, "short\nline")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    for m, words in ((3, 7), (5, 6), (3, lines.MIN_WORDS)):
+        seen, expected = set(), {}
+        for doc_id, text in docs:
+            rows = text.split("\n")
+            solid, gone = [i for i, x in enumerate(rows) if x.strip()], set()
+            for n in range(1, m + 1):
+                for k in range(len(solid) - n + 1):
+                    run = tuple(rows[i] for i in solid[k : k + n])
+                    if n == m or len(" ".join(run).split()) >= words:
+                        gone.update(solid[k : k + n] if run in seen else ())
+                        seen.add(run)
+            expected[doc_id] = "\n".join(x for i, x in enumerate(rows) if i not in gone)
+        got = {r.doc_id: r.text for r in lines.remove_repeated_lines(frame, m, words).collect()}
+        assert got == expected
+    assert (got[501], got[502], got[504]) == ("i", "", "short\nline")
+
+
 def test_ranks_sort_the_suffixes(spark):
     texts = ["b\na\nb\na", "a\nb\na\nc"]
     got = lines.repeated_suffixes(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), 2).collect()
