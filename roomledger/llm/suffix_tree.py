@@ -1,14 +1,18 @@
 """Language-model scores from a probabilistic suffix tree.
 
-Words are grouped into a few classes by their last letters.  The tree predicts
-the next word's class from the classes before it: a longer context is kept only
-if its next classes diverge from those of its shorter suffix, and its counts are
-smoothed with that suffix's distribution.  Text is scored from the longest
-context kept at each word.  Inside its class a word has its discounted share of
-the training words; what the discount frees goes to words never seen.
-
-The tree has a fixed largest size.  Word counts have none, so they stay
-distributed: each block of documents asks for the counts of its own words.
+The tree predicts the next word from up to :data:`DEPTH` words before it.  A
+longer context is kept only if its next words diverge from those of its shorter
+suffix by more than it costs to list them, and its counts are smoothed with that
+suffix's distribution.
+
+Where no context of words is kept, a small tree over classes of words (by their
+last letters) predicts the next word's class.  Inside its class a word has its
+discounted share of the training words; what the discount frees goes to words
+never seen.
+
+The class tree has a fixed largest size.  Phrases and contexts have none, so
+they stay distributed: each block of documents asks for the counts of its own,
+and only for those whose parts stand in other blocks too.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.blocks import Blocks, answer, texts_of, unpack
-from roomledger.llm.words import mix, slices, split_words
+from roomledger.llm.words import mix, slices, split_words, windows
 from roomledger.session import shared_dir
 
 #: Classes of words, a power of two; class 0 is the end of a text.
@@ -34,6 +38,9 @@ DEPTH = 3
 DIVERGENCE = 2.0 * CLASSES
 COUNTS = np.dtype([("key", "<u8"), ("n", "<i8")])
 _END = np.zeros(1, dtype=np.uint64)
+#: Sums of fractions are sent as whole numbers of this unit.
+_UNIT = 2.0**-20
+_GAIN, _NEXT = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
 class Tokens:
@@ -87,13 +94,119 @@ class LanguageModel:
     discount: np.ndarray
 
     def log10(self, states: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The log probability of each token, given its context and its count in training."""
+        """The log probability of each token, given the classes before it and its count in training."""
         kind = states & (CLASSES - 1)
         size, freed = np.maximum(self.tokens, 1)[kind], (self.discount * self.types)[kind]
         word = np.where(counts > 0, counts - self.discount[kind], np.where(freed > 0, freed, size)) / size
         return np.log10(self.tree.ravel()[states]) + np.log10(np.where(kind == 0, 1.0, word))
 
 
+class Phrases:
+    """Training counts of each token with the 0 to :data:`DEPTH` words before it, in one block.
+
+    ``known`` has the sums for all that stands in other blocks too; the block
+    itself knows the rest.
+    """
+
+    def __init__(self, table: pa.Table, known: np.ndarray, depth: int = DEPTH):
+        tokens = Tokens(texts_of(table))
+        order = np.argsort(tokens.text, kind="stable")  # each text's words, then its end
+        self.text, self.states, words = tokens.text[order], tokens.states[order], tokens.keys[order]
+        self.trained = table.column("trained").to_numpy()[self.text].astype(float)
+        self.known = known[np.argsort(known["key"])]
+        place = np.arange(len(words)) - np.searchsorted(self.text, self.text)
+        self.at = [np.flatnonzero(place >= back) for back in range(depth + 1)]
+        self.keys = [np.zeros(len(words), np.uint64) for _ in self.at]
+        for back, at in enumerate(self.at):
+            self.keys[back][at] = windows(words, back + 1)[at - back] if back else words
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys other blocks have too, and the sums of those."""
+        if not len(self.known):
+            return np.zeros(len(keys), dtype=bool), np.zeros(0)
+        place = np.minimum(np.searchsorted(self.known["key"], keys), len(self.known) - 1)
+        shared = self.known["key"][place] == keys
+        return shared, self.known["n"][place[shared]]
+
+    def questions(self, back: int) -> np.ndarray:
+        """Counts of phrases with ``back`` words before the last, if both shorter phrases in them are shared."""
+        at = self.at[back]
+        if back:
+            shared, _ = self.find(self.keys[back - 1])
+            at = at[shared[at] & shared[at - 1]]
+        keys, index = np.unique(self.keys[back][at], return_inverse=True)
+        return _entries(keys, np.bincount(index, weights=self.trained[at], minlength=len(keys)))
+
+    def count(self) -> Phrases:
+        """Look up how often each phrase stands in the training texts of all blocks."""
+        self.kinds, self.index, self.n = [], [], []
+        for at, keys in zip(self.at, self.keys):
+            kinds, index = np.unique(keys[at], return_inverse=True)
+            total = np.bincount(index, weights=self.trained[at], minlength=len(kinds))
+            shared, sums = self.find(kinds)
+            total[shared] = sums
+            self.kinds.append(kinds)
+            self.index.append(np.zeros(len(keys), dtype=np.int64))
+            self.n.append(np.zeros(len(keys)))
+            self.index[-1][at], self.n[-1][at] = index, total[index]
+        return self
+
+    def contexts(self, fallback: np.ndarray, types: int) -> Iterator[tuple]:
+        """For each length: tokens, the index of their contexts, and two sums for each context with their keys.
+
+        The sums are what the context gains over its suffix, and its number of
+        different next words.  ``fallback`` is the log probability of each token
+        without a context of words.
+        """
+        shorter = fallback
+        for back in range(1, DEPTH + 1):
+            at, kinds = self.at[back], self.kinds[back - 1]
+            index, trained = self.index[back - 1][at - 1], self.trained[at]
+            seen, size = np.maximum(self.n[back][at], 1), np.maximum(self.n[back - 1][at - 1], 1)
+            longer = np.log(seen / size)
+            parts = (trained * (longer - shorter[at] - np.log(types + 1) / seen), trained / seen)
+            sums = [(mix(kinds ^ salt), np.bincount(index, weights=x, minlength=len(kinds))) for salt, x in zip((_GAIN, _NEXT), parts)]
+            yield back, at, index, sums
+            shorter = np.zeros(len(self.text))
+            shorter[at] = longer
+
+    def evidence(self, fallback: np.ndarray, types: int) -> np.ndarray:
+        """This block's part in the sums of the contexts that other blocks have too."""
+        out = []
+        for back, _, _, sums in self.contexts(fallback, types):
+            shared, _ = self.find(self.kinds[back - 1])
+            out += [_entries(keys[shared], values[shared] / _UNIT) for keys, values in sums]
+        return np.concatenate(out)
+
+    def log10(self, fallback: np.ndarray, types: int) -> np.ndarray:
+        """The log probability of each token after the longest context kept."""
+        chance = np.exp(fallback)
+        for back, at, index, sums in self.contexts(fallback, types):
+            for keys, values in sums:
+                shared, total = self.find(keys)
+                values[shared] = total * _UNIT
+            gain, following = (values[index] for _, values in sums)
+            size = self.n[back - 1][at - 1]
+            smoothed = (self.n[back][at] + following * chance[at]) / np.maximum(size + following, _UNIT)
+            chance[at] = np.where(gain > 0, smoothed, chance[at])
+        return np.log10(chance)
+
+
+def _entries(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(keys), dtype=COUNTS)
+    out["key"], out["n"] = keys, np.rint(values)
+    return out
+
+
+def _shared_sums(entries: np.ndarray, _: np.ndarray) -> np.ndarray:
+    """Add up the entries of each key; those that only one block has need no answer."""
+    begins = np.flatnonzero(np.diff(entries["key"], prepend=~entries["key"][:1]))
+    size = np.diff(begins, append=len(entries))
+    if len(entries):
+        entries["n"] = np.repeat(np.add.reduceat(entries["n"], begins), size)
+    return np.flatnonzero(np.repeat(size > 1, size))
+
+
 def _class_counts(docs: DataFrame) -> np.ndarray:
     """How often each class follows each context; a table of fixed size."""
 
@@ -144,40 +257,40 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("trained"))
     blocks = Blocks(docs, "trained")
 
-    def words(table: pa.Table, _: np.ndarray) -> np.ndarray:
-        tokens = Tokens(texts_of(table))
-        keys, index = np.unique(tokens.keys, return_inverse=True)
-        out = np.zeros(len(keys), dtype=COUNTS)
-        out["key"] = keys
-        out["n"] = np.bincount(index, weights=table.column("trained").to_numpy()[tokens.text], minlength=len(keys))
-        return out
-
-    asked = blocks.ask(words, kind=COUNTS).checkpoint()
+    asked = blocks.ask(lambda table, known: Phrases(table, known, 0).questions(0), kind=COUNTS).checkpoint()
     tokens, types, once, twice = _class_totals(asked)
     discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.05, 0.95)
     model = LanguageModel(grow_tree(_class_counts(docs.where("trained"))), tokens, types, discount)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
     n, v = int(tokens.sum()), int(types.sum())
 
-    def sum_up(entries: np.ndarray, _: np.ndarray) -> np.ndarray:
-        begins = np.flatnonzero(np.diff(entries["key"], prepend=~entries["key"][:1]))
-        if len(entries):
-            entries["n"] = np.repeat(np.add.reduceat(entries["n"], begins), np.diff(begins, append=len(entries)))
-        return np.arange(len(entries))
-
-    def score(_: int, table: pa.Table, counts: np.ndarray) -> pa.Table:
-        tokens, size = Tokens(texts_of(table)), table.num_rows
-        counts = counts[np.argsort(counts["key"])]
-        c = counts["n"][np.searchsorted(counts["key"], tokens.keys)]
-        per_text = lambda x: np.bincount(tokens.text, weights=x, minlength=size)
-        base, tree = per_text(np.log10((c + 1) / (n + v + 1))), per_text(shared.value.log10(tokens.states, c))
+    known = level = answer(asked, COUNTS, _shared_sums).checkpoint()
+    for back in range(1, DEPTH + 1):
+        ask = lambda table, known, back=back: Phrases(table, known, back).questions(back)
+        level = answer(blocks.ask(ask, level, COUNTS), COUNTS, _shared_sums).checkpoint()
+        known = known.unionByName(level)
+
+    def without_context(phrases: Phrases) -> np.ndarray:
+        return shared.value.log10(phrases.states, phrases.n[0]) * np.log(10)
+
+    def evidence(table: pa.Table, known: np.ndarray) -> np.ndarray:
+        phrases = Phrases(table, known).count()
+        return phrases.evidence(without_context(phrases), v)
+
+    known = known.unionByName(answer(blocks.ask(evidence, known, COUNTS), COUNTS, _shared_sums))
+
+    def score(_: int, table: pa.Table, known: np.ndarray) -> pa.Table:
+        phrases, size = Phrases(table, known).count(), table.num_rows
+        c = phrases.n[0]
+        per_text = lambda x: np.bincount(phrases.text, weights=x, minlength=size)
+        base, tree = per_text(np.log10((c + 1) / (n + v + 1))), per_text(phrases.log10(without_context(phrases), v))
         return pa.table(
             [table.column("doc_id"), table.column("trained"), *(pa.array(per_text(x).astype(np.int64)) for x in (np.ones(len(c)), c > 0)), pa.array(np.full(size, n)), pa.array(base), pa.array(tree)],
             names=["doc_id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 
     schema = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.tell(score, answer(asked, COUNTS, sum_up), COUNTS, schema)
+    return blocks.tell(score, known, COUNTS, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

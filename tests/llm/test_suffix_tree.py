@@ -61,3 +61,20 @@ def test_base_scores_and_held_out_gain(spark, monkeypatch):
     assert suffix_tree.score_texts(frame.limit(0), training).count() == 0
     nothing = suffix_tree.score_texts(frame.limit(5), F.lit(False)).first()
     assert nothing.train_tokens == 0 and nothing.n_known == 0 and np.isfinite(nothing.score)
+
+
+def test_repeated_phrases_are_recognised(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [f"{a}{b}{c}ing" for a in "bcdfg" for b in "aeiou" for c in "klmnp"]  # all of one class
+    phrases = [[rng.choice(words) for _ in range(6)] for _ in range(40)]
+    docs = [(i, " ".join(w for _ in range(10) for w in rng.choice(phrases))) for i in range(300)]
+    shuffled = docs[0][1].split()
+    rng.shuffle(shuffled)
+    docs += [(1000, docs[0][1]), (1001, " ".join(shuffled))]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    scores = []
+    for size in (20_000, 1 << 30):  # many blocks, then one
+        monkeypatch.setitem(blocks.Blocks.__init__.__kwdefaults__, "block_bytes", size)
+        scores.append({r.doc_id: r.score for r in suffix_tree.score_texts(frame, F.col("doc_id") < 1000).collect()})
+    assert scores[0][1000] > 0.6 * scores[0][1001]
+    assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-4) for i in scores[0])
