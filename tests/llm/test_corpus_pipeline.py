@@ -19,6 +19,7 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
         (None, "the garden of people without a number", "en", None, 1),
         (106, clean[3][1].replace("\n", " ").replace("house", "home", 1), "en", None, 1),
         (107, clean[3][1].replace("\n", " ").replace("house", "home", 1), None, None, 1),
+        (108, clean[3][1].replace("\n", " ") + " once more", "en", None, 1),
     ]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame(clean + odd, schema).write.parquet(f"{tmp_path}/documents.parquet")
@@ -32,10 +33,10 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
         after.write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         seen[name] = {r.doc_id for r in docs.select("doc_id").collect()}
-    assert seen["language"] == {*range(80), None, 103, 104, 105, 106, 107}
-    assert seen["line_dedup"] == seen["language"] - {103}
+    assert seen["language"] == {*range(80), None, 103, 104, 105, 106, 107, 108}
+    assert seen["line_dedup"] == seen["language"] - {103, 107}  # 107 is one long line, the same as 106
     assert 106 in seen["near_dedup"] or 3 in seen["near_dedup"]
-    assert 107 not in seen["near_dedup"] and seen["decontamination"] == seen["near_dedup"] - {105}
+    assert 108 not in seen["near_dedup"] and seen["decontamination"] == seen["near_dedup"] - {105}
     assert seen["packing"] == seen["decontamination"] >= set(range(80)) - {1, 3}
     empty = tmp_path / "empty"
     spark.createDataFrame([], schema).write.parquet(f"{empty}/documents.parquet")
