@@ -19,6 +19,7 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -100,17 +101,18 @@ class Words:
         return self.raw[self.start[i] : self.end[i]].tobytes().decode()
 
 
-def split_words(texts: pa.Array, lower: bool = False, alphanumeric: bool = False) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, alphanumeric: bool = False, letters: bool = False) -> Words:
     """Find the words of each text.
 
     ``lower`` folds A-Z first; ``alphanumeric`` splits at all other ASCII
-    characters too, so punctuation makes no difference.
+    characters too, so punctuation makes no difference; ``letters`` splits at
+    digits as well.
     """
     raw, ends = text_buffer(texts)
     if lower:
         raw = np.where((raw >= 65) & (raw <= 90), raw | 32, raw)
     within = np.zeros(len(raw) + 1, dtype=bool)
-    within[:-1] = ~(_NOT_ALPHANUMERIC if alphanumeric else _SPACE)[raw]
+    within[:-1] = ~(_NOT_LETTER if letters else _NOT_ALPHANUMERIC if alphanumeric else _SPACE)[raw]
     before = np.zeros(len(raw) + 1, dtype=bool)
     before[1:] = within[:-1]
     before[ends] = False  # a word never runs on into the next text
