@@ -91,6 +91,13 @@ REVIEW_FEED = _schema(
     ("line", StringType()),
 )
 
+TIMED_REVIEW_FEED = _schema(
+    ("message_id", LongType()),
+    ("written_ts", TimestampType()),
+    ("received_ts", TimestampType()),
+    ("line", StringType()),
+)
+
 ROOM_PLAN = _schema(
     ("bookedroom_id", LongType()),
     ("planned_arrival", DateType()),
@@ -106,7 +113,7 @@ OPERATIONAL = {
     "stay": STAY,
 }
 
-ALL_SOURCES = {**OPERATIONAL, "review_feed": REVIEW_FEED, "room_plan": ROOM_PLAN}
+ALL_SOURCES = {**OPERATIONAL, "review_feed": REVIEW_FEED, "timed_review_feed": TIMED_REVIEW_FEED, "room_plan": ROOM_PLAN}
 
 # The month-partitioned history of booked rooms narrows money to double and
 # times to dates; the guest history keeps the register's columns.

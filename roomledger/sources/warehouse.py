@@ -167,6 +167,35 @@ def replace_month(report: DataFrame, database: str, table: str, month: str) -> N
         spark.catalog.dropTempView(view)
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions present in ``df``: dynamic partition
+    overwrite, set on the session for this insert and then restored."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    conf = df.sparkSession.conf
+    previous = conf.get(key, None)
+    conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        if previous is None:
+            conf.unset(key)
+        else:
+            conf.set(key, previous)
+
+
+def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
+    """The partitions of a table, each as its columns and their values."""
+    rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return [dict(part.split("=", 1) for part in r["partition"].split("/")) for r in rows]
+
+
+def drop_partitions(spark: SparkSession, table: str, old: Iterable[dict[str, str]]) -> None:
+    """Delete partitions, given as :func:`partitions` returns them."""
+    named = ", ".join("PARTITION (" + ", ".join(f"`{k}` = '{v}'" for k, v in p.items()) + ")" for p in old)
+    if named:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {named}")
+
+
 def materialize_report(report: DataFrame, table: str, mode: str = "ignore") -> None:
     """Save a report as a catalog table.
 

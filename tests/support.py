@@ -12,7 +12,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("room_info", "guest", "booking", "booked_room", "check_in", "stay", "review_feed", "room_plan")
+TABLES = ("room_info", "guest", "booking", "booked_room", "check_in", "stay", "review_feed", "room_plan", "timed_review_feed")
 
 
 def data_root() -> str:
