@@ -144,17 +144,27 @@ def occupancy_series(check_in: DataFrame, stay: DataFrame, strict: bool = False)
     months are aggregated in one pass, so the plan has a single shuffle
     however many months the data spans.
     """
+    months = stay_months(checkin_stays(check_in, stay))
+    return occupancy_of(months, strict)
+
+
+def stay_months(stay: DataFrame) -> DataFrame:
+    """A row for each month that a stay touches, from ``m0`` to before ``m1``.
+
+    Stays without both times, or ending in a month before they start, give none.
+    """
     both = stay.where(F.col("checking_time").isNotNull() & F.col("true_chkout_time").isNotNull())
-    joined = checkin_stays(check_in, both)
     first = F.trunc(cal.utc_date(F.col("checking_time")), "MM")
     last = F.trunc(cal.utc_date(F.col("true_chkout_time")), "MM")
     months = F.when(
         last >= first, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     ).otherwise(F.array().cast("array<date>"))
-    exploded = joined.select(
-        "hotel_id", "roominfo_id", "sum_fee", "checking_time", "true_chkout_time", F.explode(months).alias("m0")
-    ).withColumn("m1", F.add_months("m0", 1))
-    per_stay = exploded.select(
+    return both.select("*", F.explode(months).alias("m0")).withColumn("m1", F.add_months("m0", 1))
+
+
+def occupancy_of(months: DataFrame, strict: bool = False) -> DataFrame:
+    """The occupancy report of rows of :func:`stay_months` with their hotel and bill."""
+    per_stay = months.select(
         cal.yyyymm(F.col("m0")).alias("month"),
         "hotel_id",
         "roominfo_id",

@@ -111,7 +111,7 @@ def create_history_tables(spark: SparkSession, database: str) -> None:
         )
 
 
-def _check_month(month: str) -> str:
+def check_month(month: str) -> str:
     if len(month) != 6 or not month.isdigit():
         raise ValueError(f"month must be yyyyMM, got {month!r}")
     return month
@@ -134,7 +134,7 @@ def monthly_load(
     ``overwrite=True`` replaces that one partition and leaves the others.
     Returns the partition as stored.
     """
-    month = _check_month(month)
+    month = check_month(month)
     target = qualified(database, table)
     fields = [f for f in spark.table(target).schema.fields if f.name != "month"]
     if len(source.columns) != len(fields):
@@ -155,7 +155,7 @@ def monthly_load(
 def replace_month(report: DataFrame, database: str, table: str, month: str) -> None:
     """Save a month's report as partition ``month`` of a table, replacing what
     the partition held; other months stay.  The table is created if absent."""
-    spark, target, month = report.sparkSession, qualified(database, table), _check_month(month)
+    spark, target, month = report.sparkSession, qualified(database, table), check_month(month)
     report = report.drop("month")
     columns = schemas.ddl(report.schema)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({columns}, `month` STRING) USING parquet PARTITIONED BY (`month`)")
@@ -183,6 +183,19 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
             conf.set(key, previous)
 
 
+def replace_partitions(df: DataFrame, table: str, column: str, values: Iterable[str]) -> None:
+    """Make ``df`` what the table holds for these values of its partition column.
+
+    ``df`` may read the table.  Values without any row lose their partition.
+    """
+    df = df.select(*df.sparkSession.table(table).columns).checkpoint()
+    filled = {r[0] for r in df.select(column).distinct().collect()}
+    if filled:
+        overwrite_partitions(df.hint("rebalance", column), table)
+    drop_partitions(df.sparkSession, table, [{column: v} for v in values if v not in filled])
+    df.sparkSession.catalog.refreshTable(table)
+
+
 def partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     """The partitions of a table, each as its columns and their values."""
     rows = spark.sql(f"SHOW PARTITIONS {table}").collect()
