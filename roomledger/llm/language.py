@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.words import slices
+from roomledger.llm.worker import kept
 
 UNDETERMINED = "und"
 #: About so many documents of each language train the model, chosen by the hash of their id.
@@ -129,7 +129,8 @@ def train_language_model(docs: DataFrame, pieces: list[str], docs_per_language:
     """Learn piece probabilities from ``text`` and ``lang``.
 
     About ``docs_per_language`` documents of each language take part; rows
-    without text or language are ignored.  The expected counts are summed by
+    without text or language are ignored.  Very long words, such as sentences of
+    scripts without spaces, are cut into parts of 64 characters.  The expected counts are summed by
     Spark, and only one number per piece and language reaches the driver.
     """
     known = docs.where("text is not null and lang is not null")
@@ -140,8 +141,7 @@ def train_language_model(docs: DataFrame, pieces: list[str], docs_per_language:
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, docs_per_language / sizes[lang]))))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     words = (
-        chosen.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-        .where(F.length("word").between(1, 64))
+        chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\S{1,64})"))).alias("word"))
         .groupBy("lang", "word")
         .count()
         .persist()
@@ -187,18 +187,12 @@ class TextScorer:
         return np.array([self.scores[list(map(self.rows.__getitem__, w))].sum(axis=0) for w in words])
 
 
-@lru_cache(maxsize=1)
-def scorer_of(model: PieceModel) -> TextScorer:
-    """The scorer that all tasks of a worker share."""
-    return TextScorer(model)
-
-
 def _predict(model: PieceModel, texts: pa.Array) -> tuple[list[str], np.ndarray]:
     """The language of each text, and its share of the text's probability."""
     texts = [t or "" for t in texts.to_pylist()]
     best, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
     readable = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))]
-    for i, total in zip(readable, scorer_of(model).score([texts[i] for i in readable])):
+    for i, total in zip(readable, kept(TextScorer, model).score([texts[i] for i in readable])):
         top = int(total.argmax())
         best[i] = model.languages[top]
         score[i] = 1 / np.exp(np.maximum(total - total[top], -700)).sum()

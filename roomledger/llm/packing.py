@@ -9,14 +9,13 @@ sequence is begun only for a piece that fits into no open one.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from math import ceil
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +24,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.words import slices
+from roomledger.llm.worker import kept
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 #: Documents are dealt by hash into groups of about this many, and each group fills its own sequences.
 GROUP_DOCS = 10_000
-#: A worker forgets the ids of words it has seen once it holds so many.
-CACHED_WORDS = 1_200_000
+#: A worker remembers the ids of at least so many units, and of twice as many at most (about 150 MB).
+CACHED_UNITS = 300_000
 _NO_GAP = np.iinfo(np.int64).max
 
 # The white space of Unicode, at which the byte-level tokenizer always splits.
 _SPACE = re.escape("".join(map(chr, (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))))
-_CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# Letters and digits; other characters up to the next of those, unless one is an apostrophe, which may begin a
+# token with the letters behind it; and white space, the last of which belongs to what follows.
+_UNIT = re.compile(rf" ?[^\W_]+| ?(?:[^\w{_SPACE}']|_)+(?![^\w{_SPACE}]|_)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# Byte-level tokenizers name each byte by a printable character: itself, or else one of those from 256 on, in order.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_HIDDEN = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_NAMES = "".join(chr(b if b in _PRINTABLE else 256 + _HIDDEN.index(b)) for b in range(256))
 
 
 class Encoder:
-    """Token ids of texts, remembering the ids of each word.
+    """Token ids of texts, remembering the ids of each unit.
 
-    A byte-level tokenizer never joins characters across the start of a word,
-    so a text's ids are those of its words in turn.
+    A byte-level tokenizer never joins characters across the start of a unit, so a
+    text's ids are those of its units in turn.
     """
 
     def __init__(self, definition: str):
@@ -53,28 +59,28 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # units go from here if they aren't met again
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        chunks = [_CHUNK.findall(t) for t in texts]
-        words = set().union(*chunks)
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(words)
-        stems = [w.rstrip(punctuation) for w in new]
-        # after a letter or digit, punctuation is a token of its own
-        cuts = [len(s) if s and s[-1].isalnum() else len(w) for s, w in zip(stems, new)]
-        parts = list({p for w, n in zip(new, cuts) for p in (w[:n], w[n:])})
-        ids = {p: array("I", f.ids).tobytes() for p, f in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))}
-        self.known.update((w, ids[w[:n]] + ids[w[n:]]) for w, n in zip(new, cuts))
-        return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
-
-
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
-    """The encoder that all tasks of a worker share."""
-    return Encoder(definition)
+        units = [_UNIT.findall(t) for t in texts]
+        distinct = set().union(*units)
+        if len(self.known) > CACHED_UNITS:
+            self.before, self.known = self.known, {}
+        new = distinct.difference(self.known)
+        again = new.intersection(self.before)
+        self.known.update((u, self.before[u]) for u in again)
+        new -= again
+        words = [u for u in new if u.lstrip(" ").isalpha()]  # never split before they are encoded
+        self.known.update((w, self._word_ids(w)) for w in words)
+        others = list(new.difference(words))
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((u, array("I", f.ids).tobytes()) for u, f in zip(others, found))
+        return [b"".join(map(self.known.__getitem__, u)) for u in units]
+
+    def _word_ids(self, word: str) -> bytes:
+        characters = codecs.charmap_decode(word.encode(), "strict", _BYTE_NAMES)[0]
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(characters)]).tobytes()
 
 
 def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -99,7 +105,7 @@ def tokenize(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS,
             for part in slices(batch):
                 rows, piece, start, ids = [], [], [], []
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                for row, tokens in enumerate(encoder(definition).encode(texts)):
+                for row, tokens in enumerate(kept(Encoder, definition).encode(texts)):
                     tokens += end
                     first = len(tokens) % (4 * capacity) or 4 * capacity
                     cuts = [0, *range(first, len(tokens) + 1, 4 * capacity)]

@@ -1,0 +1,22 @@
+"""What a Python worker keeps from one task to the next.
+
+Workers serve many tasks, also of different operators.  Each keeps one object
+at a time, so the memory of an earlier operator is free for the next.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import TypeVar
+
+T = TypeVar("T")
+_held: tuple = (None, None, None)
+
+
+def kept(make: Callable[..., T], of: object) -> T:
+    """``make(of)``, or the object that this worker made last if it was the same."""
+    global _held
+    if _held[0] is not make or (_held[1] is not of and _held[1] != of):
+        _held = (None, None, None)  # free the old one first
+        _held = (make, of, make(of))
+    return _held[2]

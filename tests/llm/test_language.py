@@ -38,3 +38,14 @@ def test_held_out_documents_and_odd_rows(spark):
     nothing = language.train_language_model(docs.limit(0), language.vocabulary())
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
     assert language.identify(docs.limit(0), model).count() == 0
+
+
+def test_words_without_spaces_train_the_model(spark):
+    import random
+
+    rng = random.Random(1)
+    long = lambda signs: "".join(rng.choices(signs, k=400))
+    docs = [(i, long("abc") if i % 2 else long("abd"), "c" if i % 2 else "d") for i in range(60)]
+    model = language.train_language_model(spark.createDataFrame(docs, "doc_id long, text string, lang string"), ["a", "b", "c", "d", "ab"])
+    frame = spark.createDataFrame([(1, long("abc")), (2, long("abd"))], "doc_id long, text string")
+    assert [r.lang_pred for r in language.identify(frame, model).orderBy("doc_id").collect()] == ["c", "d"]

@@ -1,5 +1,7 @@
 import os
+import random
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 
@@ -8,17 +10,27 @@ from roomledger.llm import packing
 TEXTS = [None, "", "  two  spaces \n\n\tend ", "don't stop'll 123abc ... <|endoftext|> x", "　wide\xa0\x85\x1c\x1dodd​ é 漢字 🙂🙂", "word " * 5000, "a" * 5000, "\n" * 50 + "x", "x  \n y", "   z"]
 
 
-def plain_ids(text):
+@lru_cache
+def tokenizer():
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+    out = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    out.encode_special_tokens = True
+    return out
+
+
+def plain_ids(text):
+    return [*tokenizer().encode(text or "", add_special_tokens=False).ids, 2]
 
 
-def test_words_give_the_same_ids_as_whole_texts():
-    got = packing.encoder(packing.tokenizer_definition()).encode([t or "" for t in TEXTS])
-    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [plain_ids(t)[:-1] for t in TEXTS]
+def test_units_give_the_same_ids_as_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_UNITS", 300)  # so that the encoder forgets and meets units again
+    rng, signs = random.Random(9), "ab's'ré,. -_(){}\n\t 12²½語`\"’ıß́🙂\u00a0\u0b95\u0bcdIIⅣ①_"
+    texts = [*TEXTS, *("".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(3000))]
+    encoder = packing.Encoder(packing.tokenizer_definition())
+    for i in range(0, len(texts), 100):
+        got = encoder.encode([t or "" for t in texts[i : i + 100]])
+        assert [np.frombuffer(x, "<u4").tolist() for x in got] == [plain_ids(t)[:-1] for t in texts[i : i + 100]]
 
 
 def test_sum_of_squares_takes_the_cheapest_gap():
