@@ -20,13 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.words import slices
-from roomledger.llm.worker import kept
 
 UNDETERMINED = "und"
 #: About so many documents of each language train the model, chosen by the hash of their id.
 TRAIN_DOCS = 1_000
 ROUNDS = 2
-#: A worker forgets the words it has scored once it holds so many.
+#: A task forgets the words it has scored once it holds so many.
 CACHED_WORDS = 400_000
 #: Texts scored together; their common words are looked up once.
 SLICE_BYTES = 16 << 20
@@ -187,12 +186,12 @@ class TextScorer:
         return np.array([self.scores[list(map(self.rows.__getitem__, w))].sum(axis=0) for w in words])
 
 
-def _predict(model: PieceModel, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+def _predict(scorer: TextScorer, texts: pa.Array) -> tuple[list[str], np.ndarray]:
     """The language of each text, and its share of the text's probability."""
-    texts = [t or "" for t in texts.to_pylist()]
+    model, texts = scorer.model, [t or "" for t in texts.to_pylist()]
     best, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
     readable = [i for i, t in enumerate(texts) if model.languages and any(map(str.isalpha, t))]
-    for i, total in zip(readable, kept(TextScorer, model).score([texts[i] for i in readable])):
+    for i, total in zip(readable, scorer.score([texts[i] for i in readable])):
         top = int(total.argmax())
         best[i] = model.languages[top]
         score[i] = 1 / np.exp(np.maximum(total - total[top], -700)).sum()
@@ -210,9 +209,10 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the vocabulary
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = TextScorer(shared.value)
         for batch in batches:
             for part in slices(batch, limit=SLICE_BYTES):
-                best, score = _predict(shared.value, part.column("text"))
+                best, score = _predict(scorer, part.column("text"))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(best, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
@@ -228,9 +228,10 @@ def keep_identified(docs: DataFrame, model: PieceModel, least: float) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = TextScorer(shared.value)
         for batch in batches:
             for part in slices(batch, limit=SLICE_BYTES):
-                yield part.filter(pa.array(_predict(shared.value, part.column("text"))[1] >= least))
+                yield part.filter(pa.array(_predict(scorer, part.column("text"))[1] >= least))
 
     return docs.mapInArrow(keep, docs.schema)
 

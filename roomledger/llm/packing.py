@@ -24,14 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.llm.words import slices
-from roomledger.llm.worker import kept
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 #: Documents are dealt by hash into groups of about this many, and each group fills its own sequences.
 GROUP_DOCS = 10_000
-#: A worker remembers the ids of at least so many units, and of twice as many at most (about 150 MB).
-CACHED_UNITS = 300_000
+#: A task remembers the ids of at least so many units, and of twice as many at most (about 100 MB).
+CACHED_UNITS = 200_000
+#: Bytes of text encoded at once.
+SLICE_BYTES = 1 << 20
 _NO_GAP = np.iinfo(np.int64).max
 
 # The white space of Unicode, at which the byte-level tokenizer always splits.
@@ -101,11 +102,12 @@ def tokenize(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(definition)  # its memory is free for others once the task ends
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 rows, piece, start, ids = [], [], [], []
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                for row, tokens in enumerate(kept(Encoder, definition).encode(texts)):
+                for row, tokens in enumerate(encoder.encode(texts)):
                     tokens += end
                     first = len(tokens) % (4 * capacity) or 4 * capacity
                     cuts = [0, *range(first, len(tokens) + 1, 4 * capacity)]
