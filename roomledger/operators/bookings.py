@@ -94,6 +94,12 @@ def booking_lead_time(booked_room: DataFrame, stay: DataFrame) -> DataFrame:
     )
 
 
+def on_the_books(at: F.Column) -> F.Column:
+    """Whether a booked room had been booked by a time and wasn't yet cancelled."""
+    valid = F.col("bookvalid_flag").isNull() | (F.col("bookvalid_flag") != 0) | F.coalesce(F.col("disable_time") >= at, F.lit(False))
+    return (F.col("booktime") < at) & valid
+
+
 def booking_pace(
     booked_room: DataFrame,
     room_plan: DataFrame,
@@ -117,8 +123,7 @@ def booking_pace(
     nights = join_dimension(rooms, _room_hotel(room_info), "roominfo_id", "left").where(start <= end)
     seen = nights.withColumn("night", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY")))).withColumn("lead_days", F.explode(F.array(*map(F.lit, lead_days))))
     at = F.expr("date_sub(night, lead_days)").cast("timestamp")
-    valid = F.col("bookvalid_flag").isNull() | (F.col("bookvalid_flag") != 0) | (F.col("disable_time") >= at)
-    return seen.where((F.col("booktime") < at) & valid).groupBy("hotel_id", "night", "lead_days").agg(F.count(F.lit(1)).alias("rooms_on_books"))
+    return seen.where(on_the_books(at)).groupBy("hotel_id", "night", "lead_days").agg(F.count(F.lit(1)).alias("rooms_on_books"))
 
 
 def fee_quantiles(check_in: DataFrame, accuracy: int = 10_000) -> DataFrame:

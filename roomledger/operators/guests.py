@@ -184,6 +184,21 @@ def guest_retention(stays: DataFrame) -> DataFrame:
     )
 
 
+def guests_since(booking: DataFrame, stays: DataFrame, day: str) -> DataFrame:
+    """``customer_id`` of the guests who booked, arrived or left on ``day`` or later, or are still in house."""
+    since = F.lit(day).cast("timestamp")
+    recent = (F.col("checking_time") >= since) | (F.col("true_chkout_time") >= since) | F.col("true_chkout_time").isNull()
+    ids = booking.where(F.col("booking_time") >= since).select("customer_id").unionByName(stays.where(recent).select("customer_id"))
+    return ids.where(F.col("customer_id").isNotNull()).distinct()
+
+
+def without_personal_data(guests: DataFrame, kept: DataFrame) -> DataFrame:
+    """Guest rows in which only those of ``kept`` have more than their ``customer_id`` and ``month``."""
+    marked = guests.join(kept.select("customer_id", F.lit(True).alias("_kept")), "customer_id", "left")
+    values = [c if c in ("customer_id", "month") else F.when(F.col("_kept"), F.col(c)).alias(c) for c in guests.columns]
+    return marked.select(*values)
+
+
 def normalized_certificate(c: F.Column) -> F.Column:
     return F.upper(F.regexp_replace(c, r"\s", ""))
 
@@ -257,6 +272,8 @@ def guest_clusters(guest: DataFrame, checkpoint: bool = True) -> DataFrame:
     )
 
 
+# DuckDB reference SQL.
+
 _GUEST_STAYS_CTE = """
 WITH gs AS (
   SELECT b.customer_id, b.booking_id, c.check_in_id, c.hotel_id, c.sum_fee,
@@ -333,3 +350,15 @@ SELECT strftime(f.first, '%Y%m') AS cohort, CAST(date_diff('month', f.first, f.m
        COUNT(*) AS active_guests, n.cohort_size, COUNT(*) / n.cohort_size AS retention
 FROM f JOIN n USING (first) GROUP BY f.first, f.month, n.cohort_size
 """
+
+GUEST_ERASURE_SQL = _GUEST_STAYS_CTE + """
+, kept AS (
+  SELECT customer_id FROM booking WHERE booking_time >= TIMESTAMPTZ '2018-01-01 00:00:00+00'
+  UNION SELECT customer_id FROM gs WHERE checking_time >= TIMESTAMPTZ '2018-01-01 00:00:00+00'
+    OR true_chkout_time >= TIMESTAMPTZ '2018-01-01 00:00:00+00' OR true_chkout_time IS NULL
+)
+SELECT g.* FROM guest g WHERE customer_id IN (SELECT customer_id FROM kept WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT customer_id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM guest
+WHERE customer_id NOT IN (SELECT customer_id FROM kept WHERE customer_id IS NOT NULL)
+"""

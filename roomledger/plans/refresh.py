@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.functions import calendar as cal
+from roomledger.operators import guests as gu
 from roomledger.operators import refresh as rf
 from roomledger.operators import stays as st
 from roomledger.session import shared_dir, target_database, use_utc
@@ -58,3 +59,47 @@ def reservation_periods(spark: SparkSession, data_dir: str, month: str, database
     table = wh.qualified(target_database(spark, "history", database), "booked_room_periods")
     pd.take_snapshot(Sources(spark, data_dir).booked_room, table, month)
     return pd.periods(spark, table)
+
+
+def erase_guests(spark: SparkSession, database: str, kept: DataFrame) -> None:
+    """Erase the personal data of all guests but ``kept`` in the register and its history.
+
+    Only months that still hold such data are written.  What is kept between the steps
+    has been erased already, and the files of earlier versions are deleted, so no copy of
+    an erased value is left in these tables.
+    """
+    register, history = (wh.qualified(database, name) for name in ("guest", "guest_history"))
+    cleared = gu.without_personal_data(spark.table(register), kept).checkpoint()
+    cleared.write.insertInto(register, overwrite=True)
+    held = spark.table(history)
+    named = F.coalesce(*(F.col(c).cast("string") for c in held.columns if c not in ("customer_id", "month"))).isNotNull()
+    months = [r["month"] for r in held.where(named).join(kept, "customer_id", "left_anti").select("month").distinct().collect()]
+    if months:
+        # the months read are those replaced, once all of them have been written anew
+        wh.overwrite_partitions(gu.without_personal_data(held.where(F.col("month").isin(months)), kept), history)
+    for table in (register, history):
+        spark.catalog.refreshTable(table)
+
+
+def guest_erasure(
+    spark: SparkSession, data_dir: str, before: str = "2018-01-01", months: tuple[str, ...] = ("201703", "201704"), database: str | None = None
+) -> DataFrame:
+    """Erase the personal data of guests who are gone since ``before``; returns the register.
+
+    A guest stays if they booked, arrived or left on that day or later, or are still in
+    house.  All others keep their ``customer_id`` alone, so the guest reports keep their
+    totals.  A lasting ``database`` has its register and history already; without one, both
+    are made first, the history for ``months``.
+    """
+    use_utc(spark)
+    shared_dir(spark)
+    t = Sources(spark, data_dir)
+    if database is None:
+        database = target_database(spark, "register")
+        wh.snapshot_refresh(spark, lambda name: getattr(t, name), database, ("guest",))
+        wh.create_history_tables(spark, database)
+        for month in months:
+            wh.monthly_load(spark, t.guest, database, "guest_history", month)
+    stays = gu.guest_stays(t.guest, t.booking, t.check_in, t.stay)
+    erase_guests(spark, database, gu.guests_since(t.booking, stays, before).checkpoint())
+    return wh.warehouse_scan(spark, database, "guest")

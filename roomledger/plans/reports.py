@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomledger.operators import bookings as bk
 from roomledger.operators import forecast as fc
+from roomledger.operators import guest_value as gv
 from roomledger.operators import guests as gu
+from roomledger.operators import overbooking as ob
 from roomledger.operators import rooms as rm
 from roomledger.operators import stays as st
 from roomledger.session import run_database, shared_dir, target_database, use_utc
-from roomledger.sources.operational import Sources
+from roomledger.sources.operational import Sources, read_table
 from roomledger.sources.warehouse import attach_sources, materialize_report, qualified, warehouse_scan
 
 REPORT_MONTH = "201703"
@@ -27,14 +29,23 @@ def _src(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(spark, data_dir)
 
 
-def _warehouse(spark: SparkSession, data_dir: str, names: tuple[str, ...], database: str | None = None) -> str:
-    """The warehouse database to read: ``database`` if given (for example one
-    filled by ``snapshot_refresh``, whose check-in and stay copies are
-    co-located), else a new database over the export folder's files."""
+def _warehouse(
+    spark: SparkSession, data_dir: str, names: tuple[str, ...], database: str | None = None
+) -> tuple[str, list[DataFrame]]:
+    """The warehouse database for a report, and the tables that it reads.
+
+    They come from ``database`` if given (for example one filled by
+    ``snapshot_refresh``, whose check-in and stay copies are co-located).  Otherwise
+    a new database takes the report, and the tables are those of the export folder,
+    or of the operational database that ``data_dir`` is the JDBC URL of.
+    """
     use_utc(spark)
-    if database:
-        return database
-    return attach_sources(spark, data_dir, run_database(spark, "reports"), names)
+    if not database:
+        database = run_database(spark, "reports")
+        if data_dir.startswith("jdbc:"):
+            return database, [read_table(spark, data_dir, name) for name in names]
+        attach_sources(spark, data_dir, database, names)
+    return database, [warehouse_scan(spark, database, name) for name in names]
 
 
 def _saved(spark: SparkSession, report: DataFrame, database: str, table: str) -> DataFrame:
@@ -73,8 +84,8 @@ def monthly_occupancy(
     spark: SparkSession, data_dir: str, month: str = REPORT_MONTH, database: str | None = None
 ) -> DataFrame:
     """Warehouse job: occupancy per month, hotel and room for ``month``."""
-    db = _warehouse(spark, data_dir, ("check_in", "stay"), database)
-    return st.monthly_occupancy(warehouse_scan(spark, db, "check_in"), warehouse_scan(spark, db, "stay"), month)
+    _, (check_in, stay) = _warehouse(spark, data_dir, ("check_in", "stay"), database)
+    return st.monthly_occupancy(check_in, stay, month)
 
 
 def monthly_occupancy_strict(spark: SparkSession, data_dir: str, month: str = REPORT_MONTH) -> DataFrame:
@@ -150,16 +161,16 @@ def guest_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 def guest_summary(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Warehouse job: chain-wide guest totals, saved as ``guest_summary``."""
     names = ("guest", "booking", "check_in", "stay")
-    db = _warehouse(spark, data_dir, names, database)
-    stays = gu.guest_stays(*[warehouse_scan(spark, db, n) for n in names])
+    db, tables = _warehouse(spark, data_dir, names, database)
+    stays = gu.guest_stays(*tables)
     return _saved(spark, gu.guest_summary(stays), db, "guest_summary")
 
 
 def hotel_guest_summary(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Guest totals per hotel, saved as ``hotel_guest_summary``."""
     names = ("guest", "booking", "check_in", "stay")
-    db = _warehouse(spark, data_dir, names, database)
-    stays = gu.guest_stays(*[warehouse_scan(spark, db, n) for n in names])
+    db, tables = _warehouse(spark, data_dir, names, database)
+    stays = gu.guest_stays(*tables)
     return _saved(spark, gu.hotel_guest_summary(stays), db, "hotel_guest_summary")
 
 
@@ -192,6 +203,13 @@ def guest_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return gu.guest_clusters(_src(spark, data_dir).guest)
 
 
+def guest_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of each person for loyalty offers."""
+    shared_dir(spark)
+    t = _src(spark, data_dir)
+    return gv.guest_value(gu.guest_clusters(t.guest), _guest_stays(t))
+
+
 # -- reservations ----------------------------------------------------------
 
 
@@ -228,6 +246,11 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.booking_pace(t.booked_room, t.room_plan, t.room_info)
 
 
+def overbooking_limits(spark: SparkSession, data_dir: str, as_of: str = "2018-06-01") -> DataFrame:
+    t = _src(spark, data_dir)
+    return ob.overbooking_limits(t.booked_room, t.room_plan, t.room_info, as_of)
+
+
 def occupancy_forecast(spark: SparkSession, data_dir: str, as_of: str = "2018-06-01") -> DataFrame:
     t = _src(spark, data_dir)
     return fc.occupancy_forecast(t.check_in, t.stay, t.booked_room, t.room_plan, t.room_info, as_of)
@@ -266,8 +289,8 @@ def room_report(
 ) -> DataFrame:
     """Warehouse job: the per-stay room report, saved as ``room_report``."""
     names = ("stay", "booked_room", "check_in")
-    db = _warehouse(spark, data_dir, names, database)
-    report = rm.room_report(*[warehouse_scan(spark, db, n) for n in names], month)
+    db, tables = _warehouse(spark, data_dir, names, database)
+    report = rm.room_report(*tables, month)
     return _saved(spark, report, db, "room_report")
 
 

@@ -8,6 +8,7 @@ the reader applies the declared schema from :mod:`roomledger.sources.schemas`.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from roomledger.sources import schemas
 
 #: Session settings with this prefix are the properties of database connections.
 JDBC_SETTINGS = "spark.roomledger.jdbc."
-DEFAULT_SLICES = 8
+#: A database table is read in one query for so many keys, unless told otherwise.
+SLICE_KEYS = 1_000_000
 
 
 def table_path(data_dir: str, name: str, suffix: str = ".parquet") -> str:
@@ -44,22 +46,24 @@ def read_table(
     declared = schema or schemas.ALL_SOURCES[name]
     if data_dir.startswith("jdbc:"):
         settings = {k.removeprefix(JDBC_SETTINGS): v for k, v in spark.conf.getAll.items() if k.startswith(JDBC_SETTINGS)}
-        return read_jdbc_table(spark, data_dir, name, settings, declared, int(settings.pop("slices", DEFAULT_SLICES)))
+        return read_jdbc_table(spark, data_dir, name, settings, declared, int(settings.pop("slices", 0)))
     df = spark.read.format(fmt).schema(declared).load(table_path(data_dir, name, f".{fmt}"))
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
 def read_jdbc_table(
-    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], schema: StructType, num_slices: int = DEFAULT_SLICES
+    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], schema: StructType, num_slices: int = 0
 ) -> DataFrame:
     """Read a database table whole over JDBC, conformed to the declared schema.
 
     The table is read in ``num_slices`` queries, each in its own task, split
-    evenly between the smallest and largest value of its first column.
+    evenly between the smallest and largest value of its first column; without a
+    number there is one for every :data:`SLICE_KEYS` between them.
     """
     key, options = schema.fields[0].name, dict(properties)
     ends = spark.read.jdbc(url, f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) ends", properties=options).first()
     low, high = (int(v or 0) for v in ends)
+    num_slices = num_slices or ceil((high - low + 1) / SLICE_KEYS)
     df = spark.read.jdbc(url, table, predicates=slice_predicates(key, low, high + 1, num_slices, quote=""), properties=options)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 

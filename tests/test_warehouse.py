@@ -193,6 +193,8 @@ def test_database_source_is_read_in_slices(spark, monkeypatch):
     assert same_rows(jobs.ops_table_scan(spark, "jdbc:test", "stay"), read_table(spark, folder, "stay"))
     url, predicates, properties = asked[-1]
     assert url == "jdbc:test" and len(predicates) == 5 and properties == {"user": "reader"}
+    for report in (reports.monthly_occupancy, reports.guest_summary, reports.hotel_guest_summary, reports.room_report):
+        assert same_rows(report(spark, "jdbc:test"), report(spark, folder))
 
 
 def test_month_end_close_repeats_without_change(spark):
