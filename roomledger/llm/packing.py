@@ -29,8 +29,8 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 #: Documents are dealt by hash into groups of about this many, and each group fills its own sequences.
 GROUP_DOCS = 10_000
-#: A task remembers the ids of at least so many units, and of twice as many at most (about 100 MB).
-CACHED_UNITS = 200_000
+#: A task remembers the ids of at least so many units, and of twice as many at most (about 50 MB).
+CACHED_UNITS = 100_000
 #: Bytes of text encoded at once.
 SLICE_BYTES = 1 << 20
 _NO_GAP = np.iinfo(np.int64).max
