@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -168,23 +169,19 @@ def pack(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS) -> Dat
     first, in a stream, so memory holds the open sequences only.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("sequence_id long, offset long")
+    def fill(lengths: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         sequences = OpenSequences(capacity)
         first = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            placed = [sequences.place(n) for n in batch.column("length").to_pylist()]
-            where = np.array(placed, dtype=np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(where[:, 0] + first), pa.array(where[:, 1])], names=[*batch.schema.names, "sequence_id", "offset"]
-            )
-
-    return (
-        pieces.repartition(groups, F.xxhash64("doc_id", "piece"))
-        .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-        .mapInArrow(fill, f"{kinds}, sequence_id long, offset long")
-    )
+        for batch in lengths:
+            placed = np.array([sequences.place(n) for n in batch.tolist()], dtype=np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"sequence_id": placed[:, 0] + first, "offset": placed[:, 1]})
+
+    in_order = pieces.repartition(groups, F.xxhash64("doc_id", "piece")).sortWithinPartitions(F.desc("length"), "doc_id", "piece")
+    # the lengths alone go to Python; a place depends on those before it, so it must be found just once
+    placed = in_order.withColumn("_place", fill.asNondeterministic()("length"))
+    return placed.select(*(F.col(f"`{c}`") for c in pieces.columns), "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(docs: DataFrame, definition: str, group_docs: int = GROUP_DOCS) -> DataFrame:
