@@ -3,11 +3,14 @@
 Every document is a sequence of line ids.  Its suffixes are sorted by prefix
 doubling: ranks by the first line make ranks by the first two, then four, and
 so on.  Suffixes that are alone at some length have their final place and drop
-out, so each step handles only lines that still repeat.  Once the sorted prefix
-is as long as the shortest run of interest, neighbours of equal rank are the
-suffixes whose common prefix is at least that long.  The earliest of them keeps
-its lines, and the others are copies.  Shorter runs are compared in the same way
-at their own lengths, but count only if they hold many words, so short common
+out, so each step handles only lines that still repeat, and the last step is the
+one that leaves none.
+
+Suffixes of equal rank are an interval of the array with a common prefix of at
+least that length.  The earliest of them keeps its lines, and in the others the
+prefix is a copy.  Copies that overlap or touch make up the longest repeated
+runs: a run of 11 lines is its first eight and its last eight.  Runs shorter than
+the shortest one of interest count only if they hold many words, so short common
 lines stay.
 """
 
@@ -35,20 +38,31 @@ _DOCUMENT = ("doc_id", "version")
 def ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """Replace ``keys`` by ``rank``, their place in sorted order; suffixes with unique keys drop out.
 
-    Only the distinct repeated keys are sorted, so a very frequent line is one row there.
+    Adds ``copied``, false for the earliest suffix of each rank.  Only the
+    distinct repeated keys are sorted, so a very frequent line is one row there,
+    and Spark can split its suffixes in the join.
     """
-    repeated = suffixes.groupBy(*keys).count().where("count > 1").drop("count")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version", "at")
+    repeated = suffixes.groupBy(*keys).agg(F.count("*").alias("_n"), F.min(place).alias("_first")).where("_n > 1").drop("_n")
     order = repeated.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("rank", F.monotonically_increasing_id())
-    return suffixes.join(order, keys).drop(*keys).checkpoint()
+    return suffixes.join(order, keys).withColumn("copied", place != F.col("_first")).drop(*keys, "_first").checkpoint()
+
+
+def extended(suffixes: DataFrame, by: int) -> DataFrame:
+    """Rank suffixes by their own rank and that of the suffix ``by`` lines further on."""
+    there = Window.partitionBy(*_DOCUMENT).orderBy("at").rangeBetween(by, by)
+    pairs = suffixes.drop("copied").withColumn("next", F.max("rank").over(there)).where("next is not null")
+    return ranked(pairs.withColumnRenamed("rank", "first"), ["first", "next"])
 
 
 def repeated_suffixes(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """The suffixes that share their first ``length`` lines with another one.
 
     ``length`` is ``min_lines``, or less where the lines hold ``min_words``
-    words.  Returns also ``doc_id``, ``version`` (hash of the text), ``at`` (the
-    suffix's first line, counting lines with a word) and ``rank`` (equal for
-    equal beginnings of one length, in sorted order).
+    words, and every larger power of two at which lines still repeat.  Returns
+    also ``doc_id``, ``version`` (hash of the text), ``at`` (the suffix's first
+    line, counting lines with a word), ``rank`` (equal for equal beginnings of
+    one length, in sorted order) and ``copied`` (an earlier suffix begins alike).
     """
     shared_dir(docs.sparkSession)
     lines = F.filter(F.split("text", "\n"), lambda x: ~x.rlike(_BLANK))
@@ -64,12 +78,33 @@ def repeated_suffixes(docs: DataFrame, min_lines: int = MIN_LINES, min_words: in
     levels = {1: ranked(suffixes, ["line"])}
     for length in range(2, min_lines + 1):
         half = 1 << (length - 1).bit_length() - 1  # two prefixes of this length, overlapping if need be, make one
-        there = Window.partitionBy(*_DOCUMENT).orderBy("at").rangeBetween(length - half, length - half)
-        pairs = levels[half].withColumn("next", F.max("rank").over(there)).where("next is not null").withColumnRenamed("rank", "first")
-        levels[length] = ranked(pairs, ["first", "next"])
+        levels[length] = extended(levels[half], length - half)
+    length = 1 << min_lines.bit_length() - 1
+    while not levels[length].isEmpty():
+        levels[2 * length] = extended(levels[length], length)
+        length *= 2
     return reduce(DataFrame.unionByName, (level.where(F.col("enough") <= n).withColumn("length", F.lit(n)) for n, level in levels.items())).drop("enough")
 
 
+def repeated_runs(suffixes: DataFrame) -> DataFrame:
+    """The longest runs of lines that are copies of earlier ones.
+
+    Returns ``doc_id``, ``version``, and ``first`` and ``last``, the run's lines.
+    """
+    before = Window.partitionBy(*_DOCUMENT).orderBy("at", "length").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*_DOCUMENT).orderBy("at", "length").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("at") + F.col("length")
+    begins = F.coalesce(F.col("at") > F.max(end).over(before), F.lit(True))
+    return (
+        suffixes.where("copied")
+        .withColumn("begins", begins)
+        .withColumn("run", F.sum(F.col("begins").cast("int")).over(so_far))
+        .groupBy(*_DOCUMENT, "run")
+        .agg(F.min("at").alias("first"), (F.max(end) - 1).alias("last"))
+        .drop("run")
+    )
+
+
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without later copies of runs of ``min_lines`` lines or ``min_words`` words, or more.
 
@@ -79,12 +114,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words
     stay.  Null and empty texts are returned as they are, repeated rows alike.
     An ``n_removed`` that ``docs`` has already is replaced.
     """
-    suffixes = repeated_suffixes(docs, min_lines, min_words)
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version", "at")
-    first = suffixes.groupBy("length", "rank").agg(F.min(place).alias("kept"))
-    copies = suffixes.join(first, ["length", "rank"]).where(place != F.col("kept"))
-    run = F.sequence("at", F.col("at") + F.col("length") - 1)
-    repeats = copies.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list(run)).alias("repeats")).select(F.col("doc_id").alias("copy_id"), F.col("version").alias("copy_version"), "repeats")
+    runs = repeated_runs(repeated_suffixes(docs, min_lines, min_words))
+    copies = F.flatten(F.collect_list(F.sequence("first", "last")))
+    repeats = runs.groupBy(*_DOCUMENT).agg(copies.alias("repeats")).select(F.col("doc_id").alias("copy_id"), F.col("version").alias("copy_version"), "repeats")
 
     @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.LongType())]))
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:

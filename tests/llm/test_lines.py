@@ -65,3 +65,18 @@ def test_ranks_sort_the_suffixes(spark):
         by_rank.setdefault(r["rank"], set()).add(tuple(texts[r.doc_id].split("\n")[r["at"] : r["at"] + 2]))
     assert all(len(v) == 1 for v in by_rank.values())
     assert set().union(*by_rank.values()) == {("a", "b"), ("b", "a")}
+
+
+def test_runs_are_as_long_as_the_copy(spark):
+    rng = random.Random(4)
+    source = [f"line {i}" for i in range(40)]
+    docs, expected = [(0, "\n".join(source))], {}
+    for i in range(1, 30):
+        n = rng.randrange(3, 38)
+        first = rng.randrange(40 - n)
+        before = [f"own {i} {k}" for k in range(rng.randrange(3))]
+        docs.append((i, "\n".join([*before, *source[first : first + n], f"end {i}"])))
+        expected[i] = (len(before), len(before) + n - 1)
+    suffixes = lines.repeated_suffixes(spark.createDataFrame(docs, "doc_id int, text string"))
+    assert {r.doc_id: (r.first, r.last) for r in lines.repeated_runs(suffixes).collect()} == expected
+    assert {r.length for r in suffixes.select("length").distinct().collect()} == {3, 4, 8, 16, 32}
