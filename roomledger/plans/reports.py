@@ -16,6 +16,7 @@ from roomledger.operators import guests as gu
 from roomledger.operators import overbooking as ob
 from roomledger.operators import rooms as rm
 from roomledger.operators import stays as st
+from roomledger.operators import survival as sv
 from roomledger.session import run_database, shared_dir, target_database, use_utc
 from roomledger.sources.operational import Sources, read_table
 from roomledger.sources.warehouse import attach_sources, materialize_report, qualified, warehouse_scan
@@ -227,6 +228,11 @@ def cancellation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.cancellation_report(t.booked_room, t.room_info)
 
 
+def reservation_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _src(spark, data_dir)
+    return sv.reservation_survival(t.booked_room, t.stay, t.room_info)
+
+
 def booking_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _src(spark, data_dir)
     return bk.booking_conversion(t.booked_room, t.stay, t.room_info)
