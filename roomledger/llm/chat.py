@@ -44,8 +44,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     role and text), and a null turn number comes first.
     """
     role = F.regexp_replace(F.coalesce("role", F.lit("")), r"[\r\n]+", " ")
-    text = escape(F.coalesce("text", F.lit("")))
-    collected = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", escape(role).alias("role"), text.alias("text")))).alias("turns"))
+    said = F.sort_array(F.collect_list(F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))))
+    escaped = F.transform("said", lambda t: F.struct(escape(t["role"]).alias("role"), escape(t["text"]).alias("text")))
+    collected = turns.groupBy("conv_id").agg(said.alias("said")).select("conv_id", escaped.alias("turns"))
     at = lambda i: F.get("turns", i)
     # a block begins where the role changes, and ends where the next one begins
     begins = F.filter(F.sequence(F.lit(0), F.size("turns") - 1), lambda i: (i == 0) | (at(i)["role"] != at(i - 1)["role"]))

@@ -33,3 +33,10 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
     turns = spark.createDataFrame([(1, 0, "user", "Hello"), (1, 1, "assistant", "Hi."), (1, 2, "assistant", "How can I help?")], "conv_id long, turn long, role string, text string")
     text = chat.format_conversations(turns).select(chat.formatted_text()).first()[0]
     assert text == "<|turn|>user\nHello<|end|>\n<|turn|>assistant\nHi.<|more|>How can I help?<|end|>\n"
+
+
+def test_turns_of_one_number_are_in_order_of_their_own_text(spark):
+    # made-up turns: escaping puts a backslash into the first, which sorts after letters
+    turns = spark.createDataFrame([(1, 0, "user", "<A"), (1, 0, "user", "</s>")], "conv_id long, turn int, role string, text string")
+    formatted = chat.format_conversations(turns).select(chat.read_turns(chat.formatted_text()).alias("turns")).first()
+    assert [t.text for t in formatted.turns] == ["</s>", "<A"]
