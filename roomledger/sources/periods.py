@@ -2,18 +2,19 @@
 
 A row of the history is a source row with the months in which the snapshots held it
 unchanged: from ``valid_from`` until before ``valid_to``, which is null while it still
-holds.  The table has a partition for each month in which rows ended and one for those
-that hold, so taking in a snapshot reads and writes only the latter.
+holds.  The table has a partition for each month with what changed then: the rows that
+began, and those that ended once more, still with the month in which they began.  So
+taking in a snapshot compares it with the table once and writes the changes alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.session import shared_dir
 from roomledger.sources import warehouse as wh
 
-HOLDS = "holds"
 LAST_MONTH = "roomledger.last_month"
 
 
@@ -31,43 +32,44 @@ def take_snapshot(snapshot: DataFrame, table: str, month: str) -> None:
     ``month``.  The table is created if absent.  The last month can be taken in again,
     corrected or not, and replaces what it did the first time; earlier ones can't.
 
-    Rows that end are stored before they leave those that hold, so a run that failed
-    loses nothing and is made good by repeating it.
+    Only the partition of ``month`` is written, so a run that failed loses nothing of
+    earlier months and is made good by repeating it.
     """
     spark, month = snapshot.sparkSession, wh.check_month(month)
+    shared_dir(spark)
     columns = snapshot.columns
     if not spark.catalog.tableExists(table):
-        empty = snapshot.limit(0).select("*", F.lit(month).alias("valid_from"), F.lit(HOLDS).alias("ended"))
-        empty.write.format("parquet").partitionBy("ended").saveAsTable(table)
+        empty = snapshot.limit(0).select("*", F.lit(month).alias("valid_from"), F.lit(month).alias("month"))
+        empty.write.format("parquet").partitionBy("month").saveAsTable(table)
     last = last_month(spark, table)
     if last and last > month:
         raise ValueError(f"{table} already has {last}, so {month} can't be taken in any more")
 
-    def compared(here: bool, ended: str) -> DataFrame:
-        """Rows that the snapshot has, or those that only the history has, from the table as it is now."""
-        before = spark.table(table).where(F.col("ended").isin(HOLDS, month) & (F.col("valid_from") < month))
-        both = before.select(*columns, "valid_from", F.lit(False).alias("here")).unionByName(
-            snapshot.select("*", F.lit(month).alias("valid_from"), F.lit(True).alias("here"))
-        )
-        # one shuffle of rows that each task has joined already; no key is needed
-        rows = both.groupBy(*columns).agg(F.min("valid_from").alias("valid_from"), F.max("here").alias("here"))
-        return rows.where(F.col("here") == here).drop("here").withColumn("ended", F.lit(ended))
-
-    ending = compared(False, month)
-    if last == month:  # what ended then may hold again
-        ending = ending.unionByName(spark.table(table).where(F.col("ended") == month)).distinct()
-    wh.overwrite_partitions(ending, table)
-    wh.overwrite_partitions(compared(True, HOLDS), table)
-    if snapshot.isEmpty():
-        wh.drop_partitions(spark, table, [{"ended": HOLDS}])
-    if last == month:
-        wh.replace_partitions(compared(False, month), table, "ended", [month])
+    before = spark.table(table).where(F.col("month") < month)
+    began = F.col("month") == F.col("valid_from")
+    # months are compared as numbers, so that rows are grouped by hash and needn't be sorted
+    both = before.select(*columns, F.col("valid_from").cast("int").alias("since"), F.when(began, 1).otherwise(-1).alias("held"), F.lit(0).alias("here")).unionByName(
+        snapshot.select("*", F.lit(None).cast("int").alias("since"), F.lit(0).alias("held"), F.lit(1).alias("here"))
+    )
+    rows = both.groupBy(*columns).agg(F.max("since").alias("since"), F.sum("held").alias("held"), F.max("here").alias("here"))
+    since = F.when(F.col("here") == 1, month).otherwise(_month("since"))
+    changes = rows.where("held != here").select(*columns, since.alias("valid_from"), F.lit(month).alias("month"))
+    if {"month": month} in wh.partitions(spark, table):
+        wh.replace_partitions(changes, table, "month", [month])
+    else:
+        wh.overwrite_partitions(changes, table)
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LAST_MONTH}' = '{month}')")
 
 
+def _month(number: str) -> Column:
+    return F.lpad(F.col(number).cast("string"), 6, "0")
+
+
 def periods(spark: SparkSession, table: str) -> DataFrame:
     """The whole history: the source's columns, ``valid_from`` and ``valid_to``."""
-    return spark.table(table).withColumn("valid_to", F.nullif(F.col("ended"), F.lit(HOLDS))).drop("ended")
+    changes = spark.table(table)
+    rows = changes.groupBy(*[c for c in changes.columns if c != "month"]).agg(F.max(F.col("month").cast("int")).alias("ended"))
+    return rows.withColumn("valid_to", F.nullif(_month("ended"), F.col("valid_from"))).drop("ended")
 
 
 def valid_in(spark: SparkSession, table: str, month: str) -> DataFrame:

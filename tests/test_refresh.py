@@ -88,3 +88,19 @@ def test_periods_give_back_every_snapshot(spark):
         periods.take_snapshot(frame(rows), table, "201701")
     periods.take_snapshot(frame(rows).limit(0), table, "201704")
     assert periods.valid_in(spark, table, "201704").isEmpty() and not periods.valid_in(spark, table, "201703").isEmpty()
+
+
+def test_a_snapshot_writes_its_changes_alone(spark):
+    table = "`default`.`periods_written`"
+    frame = lambda *rows: spark.createDataFrame(rows, "id long, note string")
+    files = lambda: set(spark.table(table).inputFiles())
+    periods.take_snapshot(frame((1, "a"), (2, None)), table, "201701")
+    first = files()
+    periods.take_snapshot(frame((1, "a"), (2, None)), table, "201702")
+    assert files() == first
+    periods.take_snapshot(frame((1, "b"), (2, None)), table, "201703")
+    assert files() > first and spark.table(table).where("month = '201703'").count() == 2
+    periods.take_snapshot(frame((1, "a"), (2, None)), table, "201704")
+    periods.take_snapshot(frame((1, "a"), (2, None)), table, "201705")
+    got = sorted((r.id, r.valid_from, r.valid_to) for r in periods.periods(spark, table).collect())
+    assert got == [(1, "201701", "201703"), (1, "201703", "201704"), (1, "201704", None), (2, "201701", None)]
