@@ -5,8 +5,9 @@ those of the page nearest to it (the longest common subsequence); what both have
 the site's template and is deleted, be it a menu, a notice or an advert.
 
 Markup corrects this where a comparison can't tell.  Lines inside an ``article`` stay
-even if another page has them too, as copied articles and quotations do.  Elements
-that never hold the main text go even if they are unique or the host has one page.
+even if another page has them too, as copied articles and quotations do; beside it, lines
+of the ``main`` element stay only if a comparison shows that they are the page's own.
+Elements that never hold the main text go even if they are unique or the host has one page.
 """
 
 from __future__ import annotations
@@ -44,9 +45,11 @@ ASIDE_WORDS = frozenset(
 HEADERS = frozenset("header masthead".split())
 
 ARTICLE, MAIN, OPEN, OUT = range(4)
+#: Begins stored lines of an article; no other line has a tab, as white space is one space.
+_IN_ARTICLE = "\t"
 _URL = re.compile(r"(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)([^?#]*)", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
-_PAGES = "page_id long, url string, host string, path string, lines binary, places array<int>, shown binary, part int"
+_PAGES = "page_id long, url string, host string, path string, lines binary, shown binary, part int"
 
 
 class PageLines(HTMLParser):
@@ -154,10 +157,10 @@ def in_common(ours: list, theirs: list) -> set[int]:
 
 
 def page_row(page_id: int | None, url: str | None, html: str | None, part: int | None = None) -> dict:
-    """A page as digests of all its lines, and the text of those that may be shown."""
+    """A page as digests of all its lines, and the text of those that may be shown, the others being empty."""
     lines = PageLines(html or "").lines
-    best = min((kind for _, kind in lines), default=OUT)
-    places = [i for i, (_, kind) in enumerate(lines) if kind == best != OUT]
+    marked = any(kind in (ARTICLE, MAIN) for _, kind in lines)
+    shown = [_IN_ARTICLE + t if kind == ARTICLE else t if kind == (MAIN if marked else OPEN) else "" for t, kind in lines]
     found = _URL.match(url or "")
     return {
         "page_id": page_id,
@@ -165,8 +168,7 @@ def page_row(page_id: int | None, url: str | None, html: str | None, part: int |
         "host": found[1].lower() if found else "",
         "path": found[2] if found else "",
         "lines": b"".join(blake2b(t.encode("utf-8", "replace"), digest_size=8).digest() for t, _ in lines),
-        "places": places if best != ARTICLE else [],
-        "shown": zlib.compress("\n".join(lines[i][0] for i in places).encode("utf-8", "replace")),
+        "shown": zlib.compress("\n".join(shown).encode("utf-8", "replace")),
     }
 
 
@@ -188,12 +190,13 @@ def pass_page(before: list[dict], page: dict) -> list[dict]:
 
 
 def main_text(page: dict, other: dict | None) -> str:
-    """The lines of a page that may be shown and that the other page doesn't have."""
-    shown = zlib.decompress(page["shown"]).decode()
-    if not other or not page["places"]:
-        return shown.replace("\n", " ")
-    template = in_common(digests(page), digests(other))
-    return " ".join(t for i, t in zip(page["places"], shown.split("\n")) if i not in template)
+    """The lines of a page that may be shown and that the other page doesn't have, and all of its article."""
+    shown = zlib.decompress(page["shown"]).decode().split("\n")
+    if other:
+        template = in_common(digests(page), digests(other))
+    else:  # nothing shows which lines beside an article are the page's own
+        template = range(len(shown) if any(t.startswith(_IN_ARTICLE) for t in shown) else 0)
+    return " ".join(t.removeprefix(_IN_ARTICLE) for i, t in enumerate(shown) if t and (t.startswith(_IN_ARTICLE) or i not in template))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -207,7 +210,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     shared_dir(pages.sparkSession)
     names = [c.split()[0] for c in _PAGES.split(", ")]
-    kinds = [pa.int64(), *[pa.string()] * 3, pa.binary(), pa.list_(pa.int32()), pa.binary(), pa.int32()]
+    kinds = [pa.int64(), *[pa.string()] * 3, pa.binary(), pa.binary(), pa.int32()]
     schema = pa.schema(list(zip(names, kinds)))
     pack = lambda rows: pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -219,9 +222,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = None, []
         for batch in batches:
-            for page in batch.drop_columns(["shown", "places"]).to_pylist():
+            for page in batch.drop_columns(["shown"]).to_pylist():
                 first, last = first or page, pass_page(last, page)
-        here = {"part": TaskContext.get().partitionId(), "shown": None, "places": None}
+        here = {"part": TaskContext.get().partitionId(), "shown": None}
         yield pack([page | here for page in (first, *last) if page])
 
     columns = [F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")]

@@ -44,6 +44,12 @@ def test_articles_keep_what_other_pages_have_too(spark):
     assert got == {i: f"Title Same quote here Own {i}" for i in range(3)}
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    body = "<main><h1>Our news</h1><h2>Head {0}</h2><article><p>Same</p><p>Own {0}</p></article><p>Read on</p></main><p>Menu {0}</p>"
+    got = text_of(spark, *((i, f"//h.example/{i}", body.format(i)) for i in range(3)), (9, "//alone.example/", body.format(9)))
+    assert got == {i: f"Head {i} Same Own {i}" for i in range(3)} | {9: "Same Own 9"}
+
+
 def test_parts_that_are_not_the_article():
     html = (
         "<html><head><title>T</title><style>p{}</style></head><body class='has-sidebar'><script>var t='</p>';</script><div id='cookie-notice'>We use <div>cookies</div></div><!-- x -->"
