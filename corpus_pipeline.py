@@ -15,6 +15,9 @@ from roomledger.session import run_dir
 
 #: A text is rejected if its language is less certain than this.
 LEAST_CERTAIN = 0.5
+#: Rows go to Python and back in batches of about so many bytes; by default they may have 64 MB, several times over in each task.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,8 +64,13 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each written to the shared folder and read again."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        target = run_dir(spark, f"corpus_{name}")
-        stage(spark, docs, data_dir).write.parquet(target)
-        docs = spark.read.parquet(target)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        for name, stage in STAGES:
+            target = run_dir(spark, f"corpus_{name}")
+            stage(spark, docs, data_dir).write.parquet(target)
+            docs = spark.read.parquet(target)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
     return docs

@@ -26,9 +26,9 @@ UNDETERMINED = "und"
 TRAIN_DOCS = 1_000
 ROUNDS = 2
 #: A task forgets the words it has scored once it holds so many.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 #: Texts scored together; their common words are looked up once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _WORD_START = "▁"
 _UNKNOWN = 1e-9
 

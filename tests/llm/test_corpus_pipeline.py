@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
 
 
@@ -42,3 +44,16 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     spark.createDataFrame([], schema).write.parquet(f"{empty}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{empty}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(empty)).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "size"])
+
+    spark.range(0, 60, 1, 1).selectExpr("id as doc_id", "repeat('word ', 60000) as text").write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, data_dir: docs.mapInArrow(sizes, "n long, size long"))])
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sum(r.n for r in found) == 60 and max(r["size"] for r in found) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
