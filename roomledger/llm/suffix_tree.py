@@ -12,12 +12,12 @@ never seen.
 
 The class tree has a fixed largest size.  Phrases and contexts have none, so
 they stay distributed: each block of documents asks for the counts of its own,
-and only for those whose parts stand in other blocks too.
+and for longer ones only if all their pairs of words stand in other blocks too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.llm.blocks import Blocks, answer, texts_of, unpack
-from roomledger.llm.words import mix, slices, split_words, windows
-from roomledger.session import shared_dir
+from roomledger.llm.blocks import Blocks
+from roomledger.llm.dealt_blocks import DealtBlocks, Entries, distinct, hashes_of, unpack
+from roomledger.llm.words import mix, split_words, windows
 
 #: Classes of words, a power of two; class 0 is the end of a text.
 CLASS_BITS = 5
@@ -36,11 +36,14 @@ CLASSES = 1 << CLASS_BITS
 DEPTH = 3
 #: A context is kept if its divergence from its suffix (the G statistic) is over this.
 DIVERGENCE = 2.0 * CLASSES
-COUNTS = np.dtype([("key", "<u8"), ("n", "<i8")])
-_END = np.zeros(1, dtype=np.uint64)
-#: Sums of fractions are sent as whole numbers of this unit.
-_UNIT = 2.0**-20
-_GAIN, _NEXT = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+_DOCS = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("trained", pa.bool_())])
+#: Gains and shares are sent as whole numbers of this unit.
+_UNIT = 2.0**-12
+#: Phrases are told apart by 48 bits of their hash, words by all 64.
+_PHRASE = ~np.uint64(0xFFFF)
+_STATE_SHIFT = np.uint64(64 - CLASS_BITS * (DEPTH + 1))
+#: The class of a word by its last two bytes.
+_KINDS = (mix(np.arange(1 << 16)) % np.uint64(CLASSES - 1) + np.uint64(1)).astype(np.int32)
 
 
 class Tokens:
@@ -48,22 +51,19 @@ class Tokens:
 
     def __init__(self, texts: pa.Array):
         words = split_words(texts, lower=True)
-        last = words.raw[words.end - 1].astype(np.uint64)
-        before = np.where(words.end - words.start > 1, words.raw[np.maximum(words.end - 2, 0)], 0).astype(np.uint64)
-        kind = mix(last | before << np.uint64(8)) % np.uint64(CLASSES - 1) + np.uint64(1)
-        # a key holds the word's class in its highest bits
-        keys = kind << np.uint64(64 - CLASS_BITS) | words.hashes() >> np.uint64(CLASS_BITS)
-        self.text = np.concatenate([words.owner(), np.arange(len(texts))])
-        self.keys = np.concatenate([keys, np.repeat(_END, len(texts))])
-        # texts lie behind each other, so many ends apart that no context reaches over
-        at = np.arange(len(keys)) + DEPTH * (words.owner() + 1)
-        ends = words.bounds[1:] + DEPTH * np.arange(1, len(texts) + 1)
-        line = np.zeros(len(keys) + DEPTH * (len(texts) + 1), dtype=np.int64)
-        line[at] = kind
-        place = np.concatenate([at, ends])
-        self.states = np.zeros(len(place), dtype=np.int64)  # the classes before each token, then its own
-        for back in range(DEPTH, -1, -1):
-            self.states = self.states << CLASS_BITS | line[place - back]
+        last = words.raw[words.end - 1].astype(np.int64)
+        before = np.where(words.end - words.start > 1, words.raw[np.maximum(words.end - 2, 0)], 0).astype(np.int64)
+        size = words.counts + 1
+        self.text = np.repeat(np.arange(len(texts), dtype=np.int32), size)
+        self.place = np.arange(len(self.text), dtype=np.int32) - np.repeat((np.cumsum(size) - size).astype(np.int32), size)
+        at = np.flatnonzero(self.place < np.repeat(words.counts.astype(np.int32), size))
+        self.kinds = np.zeros(len(self.text), dtype=np.int32)
+        self.kinds[at] = _KINDS[last | before << 8]
+        self.keys = np.zeros(len(self.text), dtype=np.uint64)
+        self.keys[at] = words.hashes() | np.uint64(1)  # an end has 0
+        self.states = self.kinds.copy()  # the classes before each token, then its own
+        for back in range(1, DEPTH + 1):
+            self.states[back:] |= np.where(self.place[back:] >= back, self.kinds[:-back], 0) << CLASS_BITS * back
 
 
 def grow_tree(counts: np.ndarray) -> np.ndarray:
@@ -102,145 +102,152 @@ class LanguageModel:
 
 
 class Phrases:
-    """Training counts of each token with the 0 to :data:`DEPTH` words before it, in one block.
+    """Training counts of each token with the 0 to ``longest`` words before it, in one block.
 
-    ``known`` has the sums for all that stands in other blocks too; the block
-    itself knows the rest.
+    A phrase is shared if it stands in other blocks too; then its count is the
+    sum over all blocks.  The block itself knows the rest.
     """
 
-    def __init__(self, table: pa.Table, known: np.ndarray, depth: int = DEPTH):
-        tokens = Tokens(texts_of(table))
-        order = np.argsort(tokens.text, kind="stable")  # each text's words, then its end
-        self.text, self.states, words = tokens.text[order], tokens.states[order], tokens.keys[order]
-        self.trained = table.column("trained").to_numpy()[self.text].astype(float)
-        self.known = known[np.argsort(known["key"])]
-        place = np.arange(len(words)) - np.searchsorted(self.text, self.text)
-        self.at = [np.flatnonzero(place >= back) for back in range(depth + 1)]
-        self.keys = [np.zeros(len(words), np.uint64) for _ in self.at]
-        for back, at in enumerate(self.at):
-            self.keys[back][at] = windows(words, back + 1)[at - back] if back else words
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys other blocks have too, and the sums of those."""
-        if not len(self.known):
-            return np.zeros(len(keys), dtype=bool), np.zeros(0)
-        place = np.minimum(np.searchsorted(self.known["key"], keys), len(self.known) - 1)
-        shared = self.known["key"][place] == keys
-        return shared, self.known["n"][place[shared]]
-
-    def questions(self, back: int) -> np.ndarray:
-        """Counts of phrases with ``back`` words before the last, if both shorter phrases in them are shared."""
-        at = self.at[back]
-        if back:
-            shared, _ = self.find(self.keys[back - 1])
-            at = at[shared[at] & shared[at - 1]]
-        keys, index = np.unique(self.keys[back][at], return_inverse=True)
-        return _entries(keys, np.bincount(index, weights=self.trained[at], minlength=len(keys)))
-
-    def count(self) -> Phrases:
-        """Look up how often each phrase stands in the training texts of all blocks."""
-        self.kinds, self.index, self.n = [], [], []
-        for at, keys in zip(self.at, self.keys):
-            kinds, index = np.unique(keys[at], return_inverse=True)
-            total = np.bincount(index, weights=self.trained[at], minlength=len(kinds))
-            shared, sums = self.find(kinds)
-            total[shared] = sums
-            self.kinds.append(kinds)
-            self.index.append(np.zeros(len(keys), dtype=np.int64))
-            self.n.append(np.zeros(len(keys)))
-            self.index[-1][at], self.n[-1][at] = index, total[index]
-        return self
+    def __init__(self, table: pa.Table, longest: int, known: dict[str, list[np.ndarray]]):
+        tokens = Tokens(pa.concat_arrays(table.column("text").chunks))
+        self.text, self.states, self.place = tokens.text, tokens.states, tokens.place
+        self.trained = table.column("trained").to_numpy()[self.text]
+        self.keys, self.index, self.n, self.asked, self.shared = [], [], [], [], []
+        answers = [*known.get("short", []), *known.get("long", [])]
+        for back in range(longest + 1):
+            at = self.at(back)
+            keys, found = distinct(windows(tokens.keys, back + 1)[at - back] & _PHRASE if back else mix(tokens.keys))
+            index = np.zeros(len(self.text), dtype=np.int32)
+            index[at] = found
+            n = np.bincount(found, weights=self.trained[at], minlength=len(keys))
+            asked = np.ones(len(keys), dtype=bool)
+            if back > 1:  # a phrase can only be shared if all pairs of words in it are
+                pairs = self.shared[1][self.index[1]]
+                asked[found] = np.logical_and.reduce([pairs[at - i] for i in range(back)])
+            shared = np.zeros(len(keys), dtype=bool)
+            if back < len(answers):
+                shared[asked] = answers[back] > 0
+                n[shared] = answers[back][answers[back] > 0]
+            for values, value in zip((self.keys, self.index, self.n, self.asked, self.shared), (keys, index, n, asked, shared)):
+                values.append(value)
+
+    def at(self, back: int) -> np.ndarray:
+        """The tokens with so many words before them."""
+        return np.flatnonzero(self.place >= back)
+
+    def questions(self, back: int) -> Entries:
+        """How often this block has the phrases with ``back`` words before the last."""
+        at = self.at(back)
+        own = np.bincount(self.index[back][at], weights=self.trained[at], minlength=len(self.keys[back]))
+        return self.keys[back][self.asked[back]], own[self.asked[back]].astype(np.int64)
 
     def contexts(self, fallback: np.ndarray, types: int) -> Iterator[tuple]:
-        """For each length: tokens, the index of their contexts, and two sums for each context with their keys.
+        """For each length: tokens, the index of their contexts, and two sums for each context.
 
         The sums are what the context gains over its suffix, and its number of
         different next words.  ``fallback`` is the log probability of each token
         without a context of words.
         """
-        shorter = fallback
+        shorter, worth = fallback, np.log(types + 1)
         for back in range(1, DEPTH + 1):
-            at, kinds = self.at[back], self.kinds[back - 1]
+            at = self.at(back)
             index, trained = self.index[back - 1][at - 1], self.trained[at]
-            seen, size = np.maximum(self.n[back][at], 1), np.maximum(self.n[back - 1][at - 1], 1)
+            seen = np.maximum(self.n[back][self.index[back][at]], 1)
+            size = np.maximum(self.n[back - 1][index], 1)
             longer = np.log(seen / size)
-            parts = (trained * (longer - shorter[at] - np.log(types + 1) / seen), trained / seen)
-            sums = [(mix(kinds ^ salt), np.bincount(index, weights=x, minlength=len(kinds))) for salt, x in zip((_GAIN, _NEXT), parts)]
-            yield back, at, index, sums
+            gain = trained * (longer - shorter[at] - worth / seen)
+            if back > 1:
+                # no next word gains more than by the ratio of both sizes, so this context can't be worth it
+                wider = np.maximum(self.n[back - 2][self.index[back - 2][at - 1]], 1)
+                hopeful = size * np.log(wider / size) > worth
+                gain, trained = gain * hopeful, trained * hopeful
+            yield back, at, index, [np.bincount(index, weights=x, minlength=len(self.keys[back - 1])) for x in (gain, trained / seen)]
             shorter = np.zeros(len(self.text))
             shorter[at] = longer
 
-    def evidence(self, fallback: np.ndarray, types: int) -> np.ndarray:
-        """This block's part in the sums of the contexts that other blocks have too."""
-        out = []
+    def evidence(self, fallback: np.ndarray, types: int) -> Iterator[Entries]:
+        """This block's part in the sums of all contexts that it has asked about."""
         for back, _, _, sums in self.contexts(fallback, types):
-            shared, _ = self.find(self.kinds[back - 1])
-            out += [_entries(keys[shared], values[shared] / _UNIT) for keys, values in sums]
-        return np.concatenate(out)
+            asked, shared = self.asked[back - 1], self.shared[back - 1]
+            for values in sums:
+                whole = np.where(shared, np.rint(values / _UNIT), 0).astype(np.int64)[asked]
+                yield self.keys[back - 1][asked], whole << 1 ^ whole >> 63  # small, whatever the sign
+
+    def log10(self, fallback: np.ndarray, types: int, following: list[np.ndarray]) -> np.ndarray:
+        """The log probability of each token after the longest context kept.
 
-    def log10(self, fallback: np.ndarray, types: int) -> np.ndarray:
-        """The log probability of each token after the longest context kept."""
+        ``following`` has the number of different next words of the contexts
+        asked about, 0 if the context isn't kept.
+        """
         chance = np.exp(fallback)
-        for back, at, index, sums in self.contexts(fallback, types):
-            for keys, values in sums:
-                shared, total = self.find(keys)
-                values[shared] = total * _UNIT
-            gain, following = (values[index] for _, values in sums)
-            size = self.n[back - 1][at - 1]
-            smoothed = (self.n[back][at] + following * chance[at]) / np.maximum(size + following, _UNIT)
-            chance[at] = np.where(gain > 0, smoothed, chance[at])
+        for back, at, index, (gain, different) in self.contexts(fallback, types):
+            different = np.where(gain > 0, np.rint(different), 0)
+            shared = self.shared[back - 1]
+            different[shared] = following[back - 1][shared[self.asked[back - 1]]]
+            different = different[index]
+            smoothed = (self.n[back][self.index[back][at]] + different * chance[at]) / np.maximum(self.n[back - 1][index] + different, 1)
+            chance[at] = np.where(different > 0, smoothed, chance[at])
         return np.log10(chance)
 
 
-def _entries(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    out = np.zeros(len(keys), dtype=COUNTS)
-    out["key"], out["n"] = keys, np.rint(values)
-    return out
+def _sums(keys: list[np.ndarray], *columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each entry of all blocks: how many blocks have its key, and the sums of the columns over them."""
+    found, index = distinct(np.concatenate(keys))
+    return np.bincount(index)[index], [np.bincount(index, weights=np.concatenate(c))[index] for c in columns]
 
 
-def _shared_sums(entries: np.ndarray, _: np.ndarray) -> np.ndarray:
-    """Add up the entries of each key; those that only one block has need no answer."""
-    begins = np.flatnonzero(np.diff(entries["key"], prepend=~entries["key"][:1]))
-    size = np.diff(begins, append=len(entries))
-    if len(entries):
-        entries["n"] = np.repeat(np.add.reduceat(entries["n"], begins), size)
-    return np.flatnonzero(np.repeat(size > 1, size))
+def _dealt_back(values: np.ndarray, keys: list[np.ndarray]) -> list[np.ndarray]:
+    return np.split(values.astype(np.int64), np.cumsum([len(k) for k in keys])[:-1])
 
 
-def _class_counts(docs: DataFrame) -> np.ndarray:
-    """How often each class follows each context; a table of fixed size."""
+def _shared_counts(name: str, *shift: int) -> Callable[[dict], list]:
+    """Sums of the phrases of two lengths that several blocks have, 0 for the others; ``shift`` drops low bits of the counts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(CLASSES ** (DEPTH + 1), dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                found += np.bincount(Tokens(part.column("text")).states, minlength=len(found))
-        state = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(state), pa.array(found[state])], names=["state", "n"])
+    def reply(asked: dict[str, list[list[np.ndarray]]]) -> list[list[np.ndarray]]:
+        answers = []
+        for column, low in zip((0, 2), shift):
+            keys = [hashes_of(columns[column]) for columns in asked[name]]
+            blocks, (n,) = _sums(keys, [columns[column + 1] >> low for columns in asked[name]])
+            answers.append(_dealt_back(np.where(blocks > 1, n, 0), keys))
+        return list(zip(*answers))
 
-    sums = docs.select("text").mapInArrow(count, "state long, n long").groupBy("state").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CLASSES ** (DEPTH + 1))
-    counts[sums.column("state").to_numpy()] = sums.column("n").to_numpy()
-    return counts.reshape([CLASSES] * (DEPTH + 1))
+    return reply
 
 
-def _class_totals(asked: DataFrame) -> np.ndarray:
-    """Tokens, types, and types seen once and twice, for each class."""
+def _kept_contexts(asked: dict[str, list[list[np.ndarray]]]) -> list[list[np.ndarray]]:
+    """The number of different next words of each context that gains anything; 0 for the others."""
+    answers = []
+    for level, (name, column) in enumerate((("short", 0), ("short", 2), ("long", 0))):
+        keys = [hashes_of(columns[column]) for columns in asked[name]]
+        signed = lambda x: x >> 1 ^ -(x & 1)
+        _, (gain, different) = _sums(keys, *([signed(columns[2 * level + i]) for columns in asked["evidence"]] for i in (0, 1)))
+        answers.append(_dealt_back(np.where(gain > 0, np.rint(different * _UNIT), 0), keys))
+    return list(zip(*answers))
 
-    def total(table: pa.Table) -> pa.Table:
-        entries = unpack(table, COUNTS)
-        keys, index = np.unique(entries["key"], return_inverse=True)
-        n = np.bincount(index, weights=entries["n"], minlength=len(keys))
-        kind = (keys >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
-        sums = [np.bincount(kind, weights=w, minlength=CLASSES) for w in (n, n > 0, n == 1, n == 2)]
-        return pa.table([pa.array(np.arange(CLASSES)), *map(pa.array, sums)], names=["kind", "tokens", "types", "once", "twice"])
 
-    names = ("tokens", "types", "once", "twice")
-    found = asked.groupBy("part").applyInArrow(total, "kind long, tokens double, types double, once double, twice double")
-    out = np.zeros((4, CLASSES))
-    for r in found.groupBy("kind").agg(*(F.sum(c).alias(c) for c in names)).collect():
-        out[:, r["kind"]] = [r[c] for c in names]
-    return out
+def _class_sums(messages: Iterator) -> Iterator[tuple]:
+    """For one part of the hash range: tokens, types, and types seen once and twice, for each class; and how often each class follows each context."""
+    asked = [[unpack(x) for x in content] for _, (_, _, content) in messages]
+    if asked:
+        keys, index = distinct(np.concatenate([hashes_of(columns[0]) for columns in asked]))
+        found = np.concatenate([columns[1] for columns in asked])
+        n = np.bincount(index, weights=found >> CLASS_BITS)
+        kind = np.zeros(len(keys), dtype=np.int64)
+        kind[index] = found & (CLASSES - 1)
+        states, index = distinct(np.concatenate([hashes_of(columns[4]) for columns in asked]))
+        follows = np.bincount(index, weights=np.concatenate([columns[5] for columns in asked]))
+        yield np.array([np.bincount(kind, weights=w, minlength=CLASSES) for w in (n, n > 0, n == 1, n == 2)]), (states >> _STATE_SHIFT).astype(np.int64), follows
+
+
+def _first_questions(table: pa.Table, known: dict) -> list[Entries]:
+    """Words, each with its class in the low bits of its count, pairs of words, and the classes that follow each other."""
+    phrases = Phrases(table, 1, known)
+    words, n = phrases.questions(0)
+    kind = np.zeros(len(words), dtype=np.int64)
+    kind[phrases.index[0]] = phrases.states & (CLASSES - 1)
+    states = np.bincount(phrases.states, weights=phrases.trained, minlength=CLASSES ** (DEPTH + 1)).astype(np.int64)
+    seen = np.flatnonzero(states)
+    return [(words, n << CLASS_BITS | kind), phrases.questions(1), (seen.astype(np.uint64) << _STATE_SHIFT, states[seen])]
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -253,44 +260,44 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     A null or empty text is its end alone.  Repeated rows count and are scored
     each time.
     """
-    shared_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("trained"))
-    blocks = Blocks(docs, "trained")
-
-    asked = blocks.ask(lambda table, known: Phrases(table, known, 0).questions(0), kind=COUNTS).checkpoint()
-    tokens, types, once, twice = _class_totals(asked)
+    blocks = DealtBlocks(Blocks(docs, "trained"), _DOCS)
+
+    asked = blocks.ask("short", _first_questions)
+    totals, follows = np.zeros((4, CLASSES)), np.zeros(CLASSES ** (DEPTH + 1))
+    for part, states, n in asked.mapPartitions(_class_sums).collect():  # a table of fixed size, in parts
+        totals += part
+        follows[states] += n
+    tokens, types, once, twice = totals
     discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.05, 0.95)
-    model = LanguageModel(grow_tree(_class_counts(docs.where("trained"))), tokens, types, discount)
+    model = LanguageModel(grow_tree(follows.reshape([CLASSES] * (DEPTH + 1))), tokens, types, discount)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
     n, v = int(tokens.sum()), int(types.sum())
 
-    known = level = answer(asked, COUNTS, _shared_sums).checkpoint()
-    for back in range(1, DEPTH + 1):
-        ask = lambda table, known, back=back: Phrases(table, known, back).questions(back)
-        level = answer(blocks.ask(ask, level, COUNTS), COUNTS, _shared_sums).checkpoint()
-        known = known.unionByName(level)
+    short = blocks.answer("short", _shared_counts("short", CLASS_BITS, 0), asked)
+    longer = blocks.ask("long", lambda table, known: [(p := Phrases(table, DEPTH, known)).questions(2), p.questions(3)], short)
+    long = blocks.answer("long", _shared_counts("long", 0, 0), longer)
 
     def without_context(phrases: Phrases) -> np.ndarray:
-        return shared.value.log10(phrases.states, phrases.n[0]) * np.log(10)
+        return shared.value.log10(phrases.states, phrases.n[0][phrases.index[0]]) * np.log(10)
 
-    def evidence(table: pa.Table, known: np.ndarray) -> np.ndarray:
-        phrases = Phrases(table, known).count()
-        return phrases.evidence(without_context(phrases), v)
+    def evidence(table: pa.Table, known: dict) -> list[Entries]:
+        phrases = Phrases(table, DEPTH, known)
+        return list(phrases.evidence(without_context(phrases), v))
 
-    known = known.unionByName(answer(blocks.ask(evidence, known, COUNTS), COUNTS, _shared_sums))
+    gathered = blocks.ask("evidence", evidence, short, long, hashes=False)
+    kept = blocks.answer("kept", _kept_contexts, asked, longer, gathered)
 
-    def score(_: int, table: pa.Table, known: np.ndarray) -> pa.Table:
-        phrases, size = Phrases(table, known).count(), table.num_rows
-        c = phrases.n[0]
+    def score(_: int, table: pa.Table, known: dict) -> Iterator[tuple]:
+        phrases, size = Phrases(table, DEPTH, known), table.num_rows
+        c = phrases.n[0][phrases.index[0]]
         per_text = lambda x: np.bincount(phrases.text, weights=x, minlength=size)
-        base, tree = per_text(np.log10((c + 1) / (n + v + 1))), per_text(phrases.log10(without_context(phrases), v))
-        return pa.table(
-            [table.column("doc_id"), table.column("trained"), *(pa.array(per_text(x).astype(np.int64)) for x in (np.ones(len(c)), c > 0)), pa.array(np.full(size, n)), pa.array(base), pa.array(tree)],
-            names=["doc_id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-        )
+        base, tree = per_text(np.log10((c + 1) / (n + v + 1))), per_text(phrases.log10(without_context(phrases), v, known["kept"]))
+        counts = (per_text(x).astype(np.int64).tolist() for x in (np.ones(len(c)), c > 0))
+        yield from zip(table.column("doc_id").to_pylist(), table.column("trained").to_pylist(), *counts, [n] * size, base.tolist(), tree.tolist())
 
     schema = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.tell(score, known, COUNTS, schema)
+    return docs.sparkSession.createDataFrame(blocks.tell(score, short, long, kept), schema, verifySchema=False)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

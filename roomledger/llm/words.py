@@ -82,8 +82,9 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
         size = self.end - self.start
-        order = np.argsort(-size, kind="stable")
-        start, longest = self.start[order], int(size.max()) if len(size) else 0
+        longest = int(size.max()) if len(size) else 0
+        order = np.argsort(-size.astype(np.int16) if longest < 1 << 15 else -size, kind="stable")  # small numbers sort faster
+        start = self.start[order]
         # so many words are longer than each number of bytes
         alive = len(size) - np.cumsum(np.bincount(size, minlength=longest + 1))
         h = np.full(len(size), _MIX, dtype=np.uint64)
