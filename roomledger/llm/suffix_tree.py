@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -93,29 +94,48 @@ class LanguageModel:
     types: np.ndarray
     discount: np.ndarray
 
+    @cached_property
+    def log_tree(self) -> np.ndarray:
+        return np.log10(self.tree).ravel()
+
     def log10(self, states: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The log probability of each token, given the classes before it and its count in training."""
-        kind = states & (CLASSES - 1)
+        return self.log_tree[states] + self.share(states & (CLASSES - 1), counts)
+
+    def share(self, kind: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The log probability of words inside their classes."""
         size, freed = np.maximum(self.tokens, 1)[kind], (self.discount * self.types)[kind]
         word = np.where(counts > 0, counts - self.discount[kind], np.where(freed > 0, freed, size)) / size
-        return np.log10(self.tree.ravel()[states]) + np.log10(np.where(kind == 0, 1.0, word))
+        return np.log10(np.where(kind == 0, 1.0, word))
+
+
+def most_gain(size: np.ndarray, wider: np.ndarray) -> np.ndarray:
+    """What a context that was seen ``size`` times can gain over its suffix, seen ``wider`` times.
+
+    No next word is more likely after it than by the ratio of both.
+    """
+    size = np.maximum(size, 1)
+    return size * np.log(np.maximum(wider, 1) / size)
 
 
 class Phrases:
     """Training counts of each token with the 0 to ``longest`` words before it, in one block.
 
     A phrase is shared if it stands in other blocks too; then its count is the
-    sum over all blocks.  The block itself knows the rest.
+    sum over all blocks.  The block itself knows the rest.  Phrases of more than
+    two words are left out if no context that needs them can be worth its cost,
+    which grows with the number of ``types``.
     """
 
-    def __init__(self, table: pa.Table, longest: int, known: dict[str, list[np.ndarray]]):
+    def __init__(self, table: pa.Table, longest: int, known: dict[str, list[np.ndarray]], types: int = 0):
         tokens = Tokens(pa.concat_arrays(table.column("text").chunks))
         self.text, self.states, self.place = tokens.text, tokens.states, tokens.place
         self.trained = table.column("trained").to_numpy()[self.text]
-        self.keys, self.index, self.n, self.asked, self.shared = [], [], [], [], []
+        self.worth = np.log(types + 1)
+        self.at, self.keys, self.index, self.n, self.asked, self.shared = [], [], [], [], [], []
         answers = [*known.get("short", []), *known.get("long", [])]
         for back in range(longest + 1):
-            at = self.at(back)
+            at = self._needed(back)
             keys, found = distinct(windows(tokens.keys, back + 1)[at - back] & _PHRASE if back else mix(tokens.keys))
             index = np.zeros(len(self.text), dtype=np.int32)
             index[at] = found
@@ -128,16 +148,37 @@ class Phrases:
             if back < len(answers):
                 shared[asked] = answers[back] > 0
                 n[shared] = answers[back][answers[back] > 0]
-            for values, value in zip((self.keys, self.index, self.n, self.asked, self.shared), (keys, index, n, asked, shared)):
+            for values, value in zip((self.at, self.keys, self.index, self.n, self.asked, self.shared), (at, keys, index, n, asked, shared)):
                 values.append(value)
 
-    def at(self, back: int) -> np.ndarray:
-        """The tokens with so many words before them."""
-        return np.flatnonzero(self.place >= back)
+    def _needed(self, back: int) -> np.ndarray:
+        """The tokens whose phrase with ``back`` words before them counts.
+
+        This depends on nothing but the phrase's own shorter parts, so all blocks
+        that have it agree.
+        """
+        at = np.flatnonzero(self.place >= back)
+        if back < 2:
+            return at
+        least, pairs = self.worth * (1 - 1e-6), self.n[1][self.index[1]]
+        end = at if back == 2 else at - 1
+        # three words as a context: they were seen no more often than each pair in them
+        size = np.minimum(np.minimum(pairs[end], pairs[end - 1]), pairs[end] / np.e)
+        needed = most_gain(size, pairs[end]) > least
+        if back == 2:
+            needed |= most_gain(pairs[at - 1], self.n[0][self.index[0][at - 1]]) > least  # after two words
+            needed |= pairs[at - 1] / np.e > least  # after the suffix of three
+        return at[needed]
+
+    def kinds(self) -> np.ndarray:
+        """The class of each distinct word."""
+        kind = np.zeros(len(self.keys[0]), dtype=np.int64)
+        kind[self.index[0]] = self.states & (CLASSES - 1)
+        return kind
 
     def questions(self, back: int) -> Entries:
         """How often this block has the phrases with ``back`` words before the last."""
-        at = self.at(back)
+        at = self.at[back]
         own = np.bincount(self.index[back][at], weights=self.trained[at], minlength=len(self.keys[back]))
         return self.keys[back][self.asked[back]], own[self.asked[back]].astype(np.int64)
 
@@ -148,22 +189,21 @@ class Phrases:
         different next words.  ``fallback`` is the log probability of each token
         without a context of words.
         """
-        shorter, worth = fallback, np.log(types + 1)
+        worth = np.log(types + 1)
         for back in range(1, DEPTH + 1):
-            at = self.at(back)
+            at = self.at[back]
+            if back > 1:
+                size, wider = self.n[back - 1][self.index[back - 1][at - 1]], self.n[back - 2][self.index[back - 2][at - 1]]
+                at = at[most_gain(size, wider) > worth]
             index, trained = self.index[back - 1][at - 1], self.trained[at]
             seen = np.maximum(self.n[back][self.index[back][at]], 1)
-            size = np.maximum(self.n[back - 1][index], 1)
-            longer = np.log(seen / size)
-            gain = trained * (longer - shorter[at] - worth / seen)
-            if back > 1:
-                # no next word gains more than by the ratio of both sizes, so this context can't be worth it
-                wider = np.maximum(self.n[back - 2][self.index[back - 2][at - 1]], 1)
-                hopeful = size * np.log(wider / size) > worth
-                gain, trained = gain * hopeful, trained * hopeful
-            yield back, at, index, [np.bincount(index, weights=x, minlength=len(self.keys[back - 1])) for x in (gain, trained / seen)]
-            shorter = np.zeros(len(self.text))
-            shorter[at] = longer
+            longer = np.log(seen / np.maximum(self.n[back - 1][index], 1))
+            if back == 1:
+                shorter = fallback[at]
+            else:
+                shorter = np.log(np.maximum(self.n[back - 1][self.index[back - 1][at]], 1) / np.maximum(self.n[back - 2][self.index[back - 2][at - 1]], 1))
+            parts = (trained * (longer - shorter - worth / seen), trained / seen)
+            yield back, at, index, [np.bincount(index, weights=x, minlength=len(self.keys[back - 1])) for x in parts]
 
     def evidence(self, fallback: np.ndarray, types: int) -> Iterator[Entries]:
         """This block's part in the sums of all contexts that it has asked about."""
@@ -243,11 +283,9 @@ def _first_questions(table: pa.Table, known: dict) -> list[Entries]:
     """Words, each with its class in the low bits of its count, pairs of words, and the classes that follow each other."""
     phrases = Phrases(table, 1, known)
     words, n = phrases.questions(0)
-    kind = np.zeros(len(words), dtype=np.int64)
-    kind[phrases.index[0]] = phrases.states & (CLASSES - 1)
     states = np.bincount(phrases.states, weights=phrases.trained, minlength=CLASSES ** (DEPTH + 1)).astype(np.int64)
     seen = np.flatnonzero(states)
-    return [(words, n << CLASS_BITS | kind), phrases.questions(1), (seen.astype(np.uint64) << _STATE_SHIFT, states[seen])]
+    return [(words, n << CLASS_BITS | phrases.kinds()), phrases.questions(1), (seen.astype(np.uint64) << _STATE_SHIFT, states[seen])]
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -275,25 +313,26 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     n, v = int(tokens.sum()), int(types.sum())
 
     short = blocks.answer("short", _shared_counts("short", CLASS_BITS, 0), asked)
-    longer = blocks.ask("long", lambda table, known: [(p := Phrases(table, DEPTH, known)).questions(2), p.questions(3)], short)
+    longer = blocks.ask("long", lambda table, known: [(p := Phrases(table, DEPTH, known, v)).questions(2), p.questions(3)], short)
     long = blocks.answer("long", _shared_counts("long", 0, 0), longer)
 
     def without_context(phrases: Phrases) -> np.ndarray:
-        return shared.value.log10(phrases.states, phrases.n[0][phrases.index[0]]) * np.log(10)
+        model = shared.value
+        return (model.log_tree[phrases.states] + model.share(phrases.kinds(), phrases.n[0])[phrases.index[0]]) * np.log(10)
 
     def evidence(table: pa.Table, known: dict) -> list[Entries]:
-        phrases = Phrases(table, DEPTH, known)
+        phrases = Phrases(table, DEPTH, known, v)
         return list(phrases.evidence(without_context(phrases), v))
 
     gathered = blocks.ask("evidence", evidence, short, long, hashes=False)
     kept = blocks.answer("kept", _kept_contexts, asked, longer, gathered)
 
     def score(_: int, table: pa.Table, known: dict) -> Iterator[tuple]:
-        phrases, size = Phrases(table, DEPTH, known), table.num_rows
-        c = phrases.n[0][phrases.index[0]]
+        phrases, size = Phrases(table, DEPTH, known, v), table.num_rows
+        c = phrases.n[0]
         per_text = lambda x: np.bincount(phrases.text, weights=x, minlength=size)
-        base, tree = per_text(np.log10((c + 1) / (n + v + 1))), per_text(phrases.log10(without_context(phrases), v, known["kept"]))
-        counts = (per_text(x).astype(np.int64).tolist() for x in (np.ones(len(c)), c > 0))
+        base, tree = per_text(np.log10((c + 1) / (n + v + 1))[phrases.index[0]]), per_text(phrases.log10(without_context(phrases), v, known["kept"]))
+        counts = (per_text(x).astype(np.int64).tolist() for x in (np.ones(len(phrases.text)), (c > 0)[phrases.index[0]]))
         yield from zip(table.column("doc_id").to_pylist(), table.column("trained").to_pylist(), *counts, [n] * size, base.tolist(), tree.tolist())
 
     schema = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
