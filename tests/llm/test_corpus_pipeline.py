@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 
 import corpus_pipeline
+from roomledger.session import SMALL_BATCHES
 
 
 def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
@@ -57,3 +58,23 @@ def test_long_texts_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sum(r.n for r in found) == 60 and max(r["size"] for r in found) < 5_000_000
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_each_stage_alone_uses_small_batches(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([(1, "the house by the river", "en", "a", 22)], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    before = {name: spark.conf.get(name) for name in SMALL_BATCHES}
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows]), pa.array([b.nbytes])], names=["n", "size"]) for b in batches)
+    long_texts = spark.range(0, 60, 1, 1).selectExpr("repeat('word ', 60000) as text")
+    try:
+        for name, stage in corpus_pipeline.STAGES:
+            for setting, value in before.items():
+                spark.conf.set(setting, value)
+            stage(spark, docs, str(tmp_path))
+            found = long_texts.mapInArrow(sizes, "n long, size long").collect()
+            assert sum(r.n for r in found) == 60 and max(r["size"] for r in found) < 2_000_000, name
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
